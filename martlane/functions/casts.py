@@ -96,3 +96,15 @@ def from_cents(c: Column | str) -> Column:
 def normalize_code(c: Column | str) -> Column:
     """Upper-case with leading and trailing white space removed."""
     return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
+def parse_grouped_number(c: Column | str) -> Column:
+    """A number written with thousands separators ('1,234.5'): commas removed, then a strict cast."""
+    raw = blank_to_null(F.replace(_col(c), F.lit(","), F.lit("")))
+    return _strict(raw, raw.try_cast("double"), "a number")
+
+
+def format_metric(c: Column | str, digits: int = 2, percent: bool = False) -> Column:
+    """Half-even rounding to ``digits`` with thousands separators, and a percent sign if asked."""
+    text = F.format_number(F.bround(_col(c), digits), digits)
+    return F.concat(text, F.lit("%")) if percent else text

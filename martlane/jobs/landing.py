@@ -163,3 +163,15 @@ SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_appr
        versions
 FROM r WHERE rn = 1
 """
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total rows of each of the nine landing tables."""
+    from martlane.operators.frames import table_row_counts as counts
+
+    return counts(read_all(spark, root))
+
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{e.name}' AS table_name, COUNT(*) AS total_rows FROM {e.name}" for e in ENTITIES
+)
