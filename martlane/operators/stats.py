@@ -21,7 +21,10 @@ def pearson(a: Column, b: Column) -> Column:
     a2 = F.when(b.isNotNull(), a)
     b2 = F.when(a.isNotNull(), b)
     defined = (F.count(a2) >= 2) & (F.var_pop(a2) > 0) & (F.var_pop(b2) > 0)
-    return F.when(defined, F.corr(a2, b2))
+    # The ratio is formed with try_divide: Spark's corr divides by zero on a
+    # constant column, which fails the job under ANSI mode.
+    r = F.try_divide(F.covar_pop(a2, b2), F.sqrt(F.var_pop(a2) * F.var_pop(b2)))
+    return F.when(defined, r)
 
 
 def correlation_matrix(df: DataFrame, columns: list[str], listwise: bool) -> DataFrame:
