@@ -100,28 +100,15 @@ def build_extended_project(spark: SparkSession, root: str, out_dir: str) -> tupl
         staged = build(read_table(spark, root, table))
         # Counting the staged view evaluates every strict cast.
         sizes.append((name, staged.select(*staged.columns).count()))
-    r = _raw(spark, root)
-    dim_c = materialize(
-        plan.dim_customers_with_cents(r["customers"], r["order_headers"], r["order_items"]), f"{out_dir}/dim_customers"
-    )
-    fact_c = materialize(
-        plan.fact_orders_with_cents(
-            r["order_headers"], r["order_items"], r["order_payments"], r["customers"], r["sellers"]
-        ),
-        f"{out_dir}/fact_orders",
-    )
+    marts = plan.build_extended_marts(_raw(spark, root), lambda df, name: materialize(df, f"{out_dir}/{name}"))
     models = {
-        "dim_orders": materialize(plan.dim_orders(r["order_headers"], r["order_items"]), f"{out_dir}/dim_orders"),
-        "dim_order_payments": materialize(plan.dim_order_payments(r["order_payments"]), f"{out_dir}/dim_order_payments"),
-        "dim_customers": dim_c.select(*plan.DIM_CUSTOMERS_COLUMNS),
-        "dim_sellers": materialize(
-            plan.dim_sellers(r["sellers"], r["order_items"], r["order_headers"]), f"{out_dir}/dim_sellers"
-        ),
-        "fact_orders": fact_c.select(*plan.FACT_ORDERS_COLUMNS),
+        "dim_orders": marts["dim_orders"].select(*plan.DIM_ORDERS_COLUMNS),
+        "dim_order_payments": marts["dim_order_payments"].drop("_payment_cents"),
+        "dim_customers": marts["dim_customers"],
+        "dim_sellers": marts["dim_sellers"],
+        "fact_orders": marts["fact_orders"].select(*plan.FACT_ORDERS_COLUMNS),
+        "fact_customer": marts["fact_customer"],
     }
-    models["fact_customer"] = materialize(
-        plan.fact_customer(models["dim_customers"], fact_c), f"{out_dir}/fact_customer"
-    )
     results = materialize(run_tests(models, plan.EXTENDED_TESTS), f"{out_dir}/test_results")
     size_rows = [(n, int(c)) for n, c in sizes]
     model_counts = None

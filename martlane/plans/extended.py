@@ -25,6 +25,7 @@ from martlane.functions.casts import from_cents, to_cents
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
 from martlane.operators.ranking import exact_ntile
+from martlane.session import checkpoint_root
 from martlane.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -285,16 +286,16 @@ def dim_sellers(sellers_raw: DataFrame, items_raw: DataFrame, orders_raw: DataFr
     )
 
 
-def fact_orders_with_cents(
-    orders_raw: DataFrame,
-    items_raw: DataFrame,
-    payments_raw: DataFrame,
-    customers_raw: DataFrame,
-    sellers_raw: DataFrame,
+def fact_orders_from_dims(
+    dim_orders_c: DataFrame, dim_payments_c: DataFrame, dim_customers_df: DataFrame, dim_sellers_df: DataFrame
 ) -> DataFrame:
-    """Each dim_orders row with payments, customer identity and its primary seller's profile."""
-    orders = dim_orders_with_cents(orders_raw, items_raw)
-    payments = dim_order_payments_with_cents(payments_raw).select(
+    """Join the order dimension to payments, customers and the primary seller (all left joins).
+
+    ``dim_orders_c`` and ``dim_payments_c`` carry their exact cent columns.  When
+    the dimensions are written tables, the fact reads them instead of rebuilding
+    them from the landing tables.
+    """
+    payments = dim_payments_c.select(
         "order_id",
         "total_payment",
         "payment_type_credit_card",
@@ -303,20 +304,59 @@ def fact_orders_with_cents(
         "payment_type_boleto",
         "_payment_cents",
     )
-    customers = dim_customers(customers_raw, orders_raw, items_raw).select(
+    customers = dim_customers_df.select(
         "customer_id", "customer_unique_id", "customer_zip", "customer_city", "customer_state"
     )
-    sellers = dim_sellers(sellers_raw, items_raw, orders_raw).select(
+    sellers = dim_sellers_df.select(
         F.col("seller_id").alias("primary_seller_id"), "seller_zip", "seller_city", "seller_state", "late_delivery_rate"
     )
     joined = (
-        orders.join(payments, "order_id", "left")
+        dim_orders_c.join(payments, "order_id", "left")
         .join(customers, "customer_id", "left")
         .join(sellers, "primary_seller_id", "left")
     )
     return joined.select(*FACT_ORDERS_COLUMNS, "_value_cents", "_freight_cents", "_payment_cents")
 
 
+def fact_orders_with_cents(
+    orders_raw: DataFrame,
+    items_raw: DataFrame,
+    payments_raw: DataFrame,
+    customers_raw: DataFrame,
+    sellers_raw: DataFrame,
+) -> DataFrame:
+    """Each dim_orders row with payments, customer identity and its primary seller's profile."""
+    return fact_orders_from_dims(
+        dim_orders_with_cents(orders_raw, items_raw),
+        dim_order_payments_with_cents(payments_raw),
+        dim_customers(customers_raw, orders_raw, items_raw),
+        dim_sellers(sellers_raw, items_raw, orders_raw),
+    )
+
+
+def build_extended_marts(tables: dict[str, DataFrame], write) -> dict[str, DataFrame]:
+    """Build the four dimensions and two facts in dependency order.
+
+    ``write(df, name)`` stores a model and returns it as stored; each later model
+    reads the stored ones, so no model is rebuilt from the landing tables.  The
+    returned frames keep the exact cent columns of the order and payment models.
+    """
+    o, i, p, c, s = (tables[n] for n in ("order_headers", "order_items", "order_payments", "customers", "sellers"))
+    dims = {
+        "dim_orders": write(dim_orders_with_cents(o, i), "dim_orders"),
+        "dim_order_payments": write(dim_order_payments_with_cents(p), "dim_order_payments"),
+        "dim_customers": write(dim_customers(c, o, i), "dim_customers"),
+        "dim_sellers": write(dim_sellers(s, i, o), "dim_sellers"),
+    }
+    fact = write(
+        fact_orders_from_dims(dims["dim_orders"], dims["dim_order_payments"], dims["dim_customers"], dims["dim_sellers"]),
+        "fact_orders",
+    )
+    dims["fact_orders"] = fact
+    dims["fact_customer"] = write(fact_customer(dims["dim_customers"], fact), "fact_customer")
+    return dims
+
+
 def fact_orders(orders_raw, items_raw, payments_raw, customers_raw, sellers_raw) -> DataFrame:
     return fact_orders_with_cents(orders_raw, items_raw, payments_raw, customers_raw, sellers_raw).select(
         *FACT_ORDERS_COLUMNS
@@ -373,7 +413,13 @@ def person_order_profile(fact: DataFrame) -> DataFrame:
 
 
 def rfm_buckets(dim: DataFrame, n: int = 5) -> DataFrame:
-    """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id."""
+    """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id.
+
+    The input is checkpointed once, so the three ranking passes read files
+    instead of recomputing the customer dimension.
+    """
+    checkpoint_root(dim.sparkSession)
+    dim = dim.checkpoint(eager=True)
     out = exact_ntile(
         dim, n, [F.col("days_since_last_purchase").asc_nulls_first(), F.col("customer_id").asc()], "r_bucket"
     )
