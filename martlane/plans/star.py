@@ -141,6 +141,12 @@ def customer_rfm_values(fact: DataFrame) -> DataFrame:
     )
 
 
+def items_with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Item fact rows with both category names of their product (left lookup; a repeated product fans out)."""
+    lookup = dim_products.select("product_id", "product_category_name", "product_category_name_english")
+    return fact.join(lookup, "product_id", "left")
+
+
 def top_categories_by_items(fact: DataFrame, dim_products: DataFrame, k: int = 20) -> DataFrame:
     """The k English categories (NULL included) with the most item rows."""
     per_product = fact.groupBy("product_id").agg(F.count("order_item_id").alias("_items"))
