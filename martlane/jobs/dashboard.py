@@ -8,7 +8,7 @@ from martlane.operators.checks import run_tests
 from martlane.plans import basic
 from martlane.plans import dashboard as plan
 from martlane.plans.staging import pick_columns
-from martlane.session import run_folder
+from martlane.session import run_concurrently, run_folder
 from martlane.sources.landing import read_table
 from martlane.sources.tables import materialize
 
@@ -28,9 +28,11 @@ def basic_project_build(spark: SparkSession, root: str, out_dir: str | None = No
         "stg_customers": pick_columns(read_table(spark, root, "customers"), basic.STG_CUSTOMERS_COLUMNS),
         "stg_orders": pick_columns(read_table(spark, root, "order_headers"), basic.STG_ORDERS_COLUMNS),
         "stg_order_items": pick_columns(read_table(spark, root, "order_items"), basic.STG_ORDER_ITEMS_COLUMNS),
-        "basic_fct_orders": materialize(basic_fct_orders(spark, root), f"{out_dir}/basic_fct_orders"),
-        "basic_dim_customers": materialize(basic_dim_customers(spark, root), f"{out_dir}/basic_dim_customers"),
     }
+    marts = {"basic_fct_orders": basic_fct_orders(spark, root), "basic_dim_customers": basic_dim_customers(spark, root)}
+    models.update(
+        run_concurrently({n: (lambda df=df, n=n: materialize(df, f"{out_dir}/{n}")) for n, df in marts.items()})
+    )
     return run_tests(models, basic.BASIC_TESTS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martlane.operators.upsert import CurrentStateTable
 from martlane.plans import landing as plan
 from martlane.schemas import ENTITIES, ORDERS, RELATIONSHIPS, STAMPED_TABLES
-from martlane.session import run_folder
+from martlane.session import run_concurrently, run_folder
 from martlane.sources.landing import read_all
 from martlane.sources.tables import materialize
 
@@ -42,9 +42,14 @@ def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
 def landing_exact_dedupe(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one exact-deduplicated copy per landing table and report the rows removed."""
     out_dir = out_dir or run_folder(spark, "landing_exact_dedupe")
+    tables = read_all(spark, root)
+    # The nine deduplicated copies are independent writes.
+    cleaned = run_concurrently(
+        {name: (lambda df=df, name=name: materialize(df.distinct(), f"{out_dir}/{name}")) for name, df in tables.items()}
+    )
     parts = []
-    for name, df in read_all(spark, root).items():
-        clean = materialize(df.distinct(), f"{out_dir}/{name}")
+    for name, df in tables.items():
+        clean = cleaned[name]
         before = df.agg(F.count(F.lit(1)).alias("rows_before"))
         after = clean.agg(F.count(F.lit(1)).alias("rows_after"))
         parts.append(

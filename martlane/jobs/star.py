@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlane.operators.checks import run_tests
 from martlane.plans import star as plan
-from martlane.session import run_folder
+from martlane.session import run_concurrently, run_folder
 from martlane.sources.landing import read_table
 from martlane.sources.tables import materialize
 
@@ -41,7 +41,9 @@ def star_project_build(spark: SparkSession, root: str, out_dir: str | None = Non
         "star_dim_dates": star_dim_dates(spark, root),
         "star_fact_order_items": _fact(spark, root),
     }
-    models = {name: materialize(df, f"{out_dir}/{name}") for name, df in built.items()}
+    models = run_concurrently(
+        {name: (lambda df=df, name=name: materialize(df, f"{out_dir}/{name}")) for name, df in built.items()}
+    )
     return run_tests(models, plan.STAR_TESTS)
 
 

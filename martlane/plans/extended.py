@@ -25,7 +25,7 @@ from martlane.functions.casts import from_cents, to_cents
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
 from martlane.operators.ranking import exact_ntile
-from martlane.session import checkpoint_root
+from martlane.session import checkpoint_root, run_concurrently
 from martlane.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -342,12 +342,14 @@ def build_extended_marts(tables: dict[str, DataFrame], write) -> dict[str, DataF
     returned frames keep the exact cent columns of the order and payment models.
     """
     o, i, p, c, s = (tables[n] for n in ("order_headers", "order_items", "order_payments", "customers", "sellers"))
-    dims = {
-        "dim_orders": write(dim_orders_with_cents(o, i), "dim_orders"),
-        "dim_order_payments": write(dim_order_payments_with_cents(p), "dim_order_payments"),
-        "dim_customers": write(dim_customers(c, o, i), "dim_customers"),
-        "dim_sellers": write(dim_sellers(s, i, o), "dim_sellers"),
+    plans = {
+        "dim_orders": dim_orders_with_cents(o, i),
+        "dim_order_payments": dim_order_payments_with_cents(p),
+        "dim_customers": dim_customers(c, o, i),
+        "dim_sellers": dim_sellers(s, i, o),
     }
+    # The four dimensions are independent, so their writes run side by side.
+    dims = run_concurrently({name: (lambda df=df, name=name: write(df, name)) for name, df in plans.items()})
     fact = write(
         fact_orders_from_dims(dims["dim_orders"], dims["dim_order_payments"], dims["dim_customers"], dims["dim_sellers"]),
         "fact_orders",

@@ -65,3 +65,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/martlane/{label}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent actions (callables without arguments) at the same time; return their results by key.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes overlap instead of queueing behind each other.  An
+    exception in any task is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        return {k: f.result() for k, f in futures.items()}
