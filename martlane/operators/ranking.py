@@ -2,11 +2,12 @@
 
 ``exact_ntile`` gives the same buckets as ``ntile(n) OVER (ORDER BY ...)`` without
 moving every row into one partition, which is what a window without
-``PARTITION BY`` does.  The rows are range-partitioned on the full sort key,
-sorted inside each partition, and written to the shared checkpoint folder so
-that the partition counts and the row positions come from the same data even if
-an executor is lost.  Each row's global position is then its position inside its
-partition plus the number of rows in earlier partitions.
+``PARTITION BY`` does.  The rows are range-partitioned on the full sort key and
+sorted inside each partition; each row's partition number and position are
+stored as columns and the rows are written as a table in the shared checkpoint
+folder, so that the partition counts and the positions come from the same data
+even if an executor is lost.  A row's global position is its position inside
+its partition plus the number of rows in earlier partitions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlane.session import checkpoint_root
+from martlane.session import run_folder
+from martlane.sources.tables import materialize
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank_no") -> DataFrame:
@@ -55,7 +57,6 @@ def exact_ntile(
     ``order`` must end with a unique column (or identical rows may swap buckets).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_parts = (
         df.repartitionByRange(parts, *order)
@@ -63,8 +64,8 @@ def exact_ntile(
         .withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_id", F.monotonically_increasing_id())
     )
-    # Reliable checkpoint: the counts below and the positions are read from the same files.
-    sorted_parts = sorted_parts.checkpoint(eager=True)
+    # Written once: the counts below and the positions are read from the same files.
+    sorted_parts = materialize(sorted_parts, run_folder(spark, "exact_ntile"))
     part_first = sorted_parts.groupBy("_rk_part").agg(
         F.count(F.lit(1)).alias("_rk_rows"), F.min("_rk_id").alias("_rk_first")
     )

@@ -25,7 +25,8 @@ from martlane.functions.casts import from_cents, to_cents
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
 from martlane.operators.ranking import exact_ntile
-from martlane.session import checkpoint_root, run_concurrently
+from martlane.session import run_concurrently, run_folder
+from martlane.sources.tables import materialize
 from martlane.plans.staging import (
     stage_customers,
     stage_order_items,
@@ -417,11 +418,10 @@ def person_order_profile(fact: DataFrame) -> DataFrame:
 def rfm_buckets(dim: DataFrame, n: int = 5) -> DataFrame:
     """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id.
 
-    The input is checkpointed once, so the three ranking passes read files
-    instead of recomputing the customer dimension.
+    The input is written once, so the three ranking passes read files instead
+    of recomputing the customer dimension.
     """
-    checkpoint_root(dim.sparkSession)
-    dim = dim.checkpoint(eager=True)
+    dim = materialize(dim, run_folder(dim.sparkSession, "rfm_input"))
     out = exact_ntile(
         dim, n, [F.col("days_since_last_purchase").asc_nulls_first(), F.col("customer_id").asc()], "r_bucket"
     )
