@@ -339,3 +339,22 @@ WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS
   AND customer_state IS NOT NULL
 GROUP BY 1
 """
+
+EXTENDED_PROJECT_BUILD_SQL = f"""
+WITH {_FACT_ORDERS_CTE}
+SELECT 'stage_customers' AS model, (SELECT COUNT(*) FROM customers) AS row_count
+UNION ALL SELECT 'stage_orders', (SELECT COUNT(*) FROM order_headers)
+UNION ALL SELECT 'stage_order_items', (SELECT COUNT(*) FROM order_items)
+UNION ALL SELECT 'stage_order_payments', (SELECT COUNT(*) FROM order_payments)
+UNION ALL SELECT 'stage_order_reviews', (SELECT COUNT(*) FROM order_reviews)
+UNION ALL SELECT 'stage_products', (SELECT COUNT(*) FROM products)
+UNION ALL SELECT 'stage_sellers', (SELECT COUNT(*) FROM sellers)
+UNION ALL SELECT 'stage_geolocation', (SELECT COUNT(*) FROM geolocation)
+UNION ALL SELECT 'stage_category_translation', (SELECT COUNT(*) FROM category_translation)
+UNION ALL SELECT 'dim_orders', (SELECT COUNT(*) FROM dim_orders)
+UNION ALL SELECT 'dim_order_payments', (SELECT COUNT(*) FROM dim_order_payments)
+UNION ALL SELECT 'dim_customers', (SELECT COUNT(*) FROM dim_customers)
+UNION ALL SELECT 'dim_sellers', (SELECT COUNT(*) FROM dim_sellers)
+UNION ALL SELECT 'fact_orders', (SELECT COUNT(*) FROM fact_orders)
+UNION ALL SELECT 'fact_customer', (SELECT COUNT(*) FROM customers)
+"""

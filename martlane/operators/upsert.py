@@ -104,6 +104,12 @@ class CurrentStateTable:
         )
         out = self._version_path(nxt)
         new_current.write.mode("overwrite").parquet(f"{out}/current")
-        marker = self.spark.createDataFrame([(nxt,)], "version int").coalesce(1)
-        marker.write.mode("overwrite").parquet(f"{out}/_COMMITTED")
+        self._mark_committed(out)
         return self.spark.read.parquet(f"{out}/current")
+
+    def _mark_committed(self, version_path: str) -> None:
+        """Create the empty marker file that makes a version visible to readers."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{version_path}/_COMMITTED")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(marker, True).close()
