@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlane.functions.casts import blank_to_null, from_cents, lenient_double, lenient_long, lenient_timestamp, to_cents
 from martlane.functions.labels import year_month
-from martlane.operators.joins import broadcast_if_small
+from martlane.operators.joins import broadcast_if_small, salted_join
 from martlane.operators.ranking import top_k
 
 WIDE_COLUMNS = (
@@ -88,10 +88,12 @@ def item_wide_fact(
         .join(scores, "order_id", "left")
         .join(items, "order_id", "left")
         .join(customers, "customer_id", "left")
-        .join(products, "product_id", "left")
-        .join(translation, "product_category_name", "left")
-        .join(sellers, "seller_id", "left")
     )
+    # One seller holds about a tenth of all items and one product a fiftieth: the
+    # product and seller lookups spread such keys over several tasks.
+    wide = salted_join(wide, products, ["product_id"], "left", key_source=items.select("product_id"))
+    wide = wide.join(translation, "product_category_name", "left")
+    wide = salted_join(wide, sellers, ["seller_id"], "left", key_source=items.select("seller_id"))
     return wide.select(
         "order_id",
         "customer_id",

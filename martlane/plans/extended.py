@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from martlane.functions.casts import from_cents, to_cents
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
+from martlane.operators.joins import salted_join
 from martlane.operators.ranking import exact_ntile
 from martlane.session import run_concurrently, run_folder
 from martlane.sources.tables import materialize
@@ -311,11 +312,11 @@ def fact_orders_from_dims(
     sellers = dim_sellers_df.select(
         F.col("seller_id").alias("primary_seller_id"), "seller_zip", "seller_city", "seller_state", "late_delivery_rate"
     )
-    joined = (
-        dim_orders_c.join(payments, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(sellers, "primary_seller_id", "left")
+    # A seller that is primary for a large share of orders is spread over several tasks.
+    with_seller = salted_join(
+        dim_orders_c, sellers, ["primary_seller_id"], "left", key_source=dim_orders_c.select("primary_seller_id")
     )
+    joined = with_seller.join(payments, "order_id", "left").join(customers, "customer_id", "left")
     return joined.select(*FACT_ORDERS_COLUMNS, "_value_cents", "_freight_cents", "_payment_cents")
 
 

@@ -119,3 +119,26 @@ def test_box_stats_against_brute_force(spark):
         assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, med, q3))
         assert r["lower_whisker"] == xs[xs >= lo].min() and r["upper_whisker"] == xs[xs <= hi].max()
         assert r["outliers"] == int(((xs < lo) | (xs > hi)).sum())
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from martlane.operators.joins import salted_join
+
+    # One made-up seller holds most item rows; one seller is listed twice.
+    items = [(i, "hot" if i % 3 else f"s{i % 7}") for i in range(600)] + [(999, None), (1000, "nobody")]
+    sellers = [("hot", "SP"), ("hot", "sp "), ("s0", "RJ"), ("s1", "MG"), ("s3", None)]
+    big = spark.createDataFrame(items, "item int, seller_id string")
+    small = spark.createDataFrame(sellers, "seller_id string, state string")
+    for how in ("left", "inner"):
+        plain = sorted(map(tuple, big.join(small, "seller_id", how).select("item", "seller_id", "state").collect()), key=str)
+        salted = sorted(
+            map(tuple, salted_join(big, small, ["seller_id"], how, hot_share=0.1, salts=8, force=True).select("item", "seller_id", "state").collect()),
+            key=str,
+        )
+        assert salted == plain
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        unforced = salted_join(big, small, ["seller_id"], "left", hot_share=0.1, salts=8)
+        assert "_salt" in unforced._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
