@@ -163,12 +163,13 @@ def payment_quantiles_approx(payments_raw: DataFrame, qs=(0.25, 0.5, 0.75, 0.95,
     return agg.select(F.inline(F.array(*rows)))
 
 
-def distinct_persons_by_state_approx(customers_raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_persons_by_state_approx(customers_raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct persons per stored state from mergeable HyperLogLog sketches.
 
-    With ``lg_config_k`` 12 the relative standard error is about 1.6%; small
-    sets are kept as exact lists of hashed coupons inside the sketch, so small
-    counts come out exact.
+    With ``lg_config_k`` 14 the relative standard error is about 0.8%, so a 5%
+    bound is some six standard errors away for every state at once; each sketch
+    is about 16 KB however many rows it summarises.  Small sets are kept as
+    lists of hashed coupons inside the sketch, so small counts come out exact.
     """
     rows = customers_raw.where(F.col("customer_state").isNotNull())
     return rows.groupBy("customer_state").agg(
