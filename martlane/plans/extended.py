@@ -416,18 +416,37 @@ def person_order_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+# Sort order of each bucket: 1 is best, ties broken by customer id.
+RFM_ORDERS = {
+    "r_bucket": ("days_since_last_purchase", lambda c: c.asc_nulls_first()),
+    "f_bucket": ("total_orders", lambda c: c.desc_nulls_last()),
+    "m_bucket": ("total_revenue", lambda c: c.desc_nulls_last()),
+}
+
+
 def rfm_buckets(dim: DataFrame, n: int = 5) -> DataFrame:
     """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id.
 
-    The input is written once, so the three ranking passes read files instead
-    of recomputing the customer dimension.
+    The input is written once with a row number.  Each bucket is ranked on a
+    narrow projection (row number, customer id, one measure), the three rankings
+    run side by side, and their buckets are joined back on the row number.
     """
-    dim = materialize(dim, run_folder(dim.sparkSession, "rfm_input"))
-    out = exact_ntile(
-        dim, n, [F.col("days_since_last_purchase").asc_nulls_first(), F.col("customer_id").asc()], "r_bucket"
-    )
-    out = exact_ntile(out, n, [F.col("total_orders").desc_nulls_last(), F.col("customer_id").asc()], "f_bucket")
-    return exact_ntile(out, n, [F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc()], "m_bucket")
+    spark = dim.sparkSession
+    base = materialize(dim.withColumn("_rfm_row", F.monotonically_increasing_id()), run_folder(spark, "rfm_input"))
+
+    def rank(bucket: str, measure: str, direction) -> DataFrame:
+        narrow = base.select("_rfm_row", "customer_id", measure)
+        order = [direction(F.col(measure)), F.col("customer_id").asc()]
+        ranked = exact_ntile(narrow, n, order, bucket).select("_rfm_row", bucket)
+        return materialize(ranked, run_folder(spark, "rfm_" + bucket))
+
+    buckets = run_concurrently(
+        {b: (lambda b=b, m=m, d=d: rank(b, m, d)) for b, (m, d) in RFM_ORDERS.items()}, max_workers=3
+    )
+    out = base
+    for b in RFM_ORDERS:
+        out = out.join(buckets[b], "_rfm_row")
+    return out.drop("_rfm_row")
 
 
 def customer_rfm_buckets(dim: DataFrame) -> DataFrame:
