@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sentiment_label(score: Column | str) -> Column:
-    """4 or more is positive, exactly 3 neutral, anything else negative (a missing score too)."""
+def sentiment_label(score: Column | str, missing_is_negative: bool = True) -> Column:
+    """4 or more is positive, exactly 3 neutral, anything else negative.
+
+    A missing score is negative by default; with ``missing_is_negative=False``
+    it gets no label (NULL).
+    """
     s = F.col(score) if isinstance(score, str) else score
-    return (
-        F.when(s >= 4, F.lit("positive"))
-        .when(s == 3, F.lit("neutral"))
-        .otherwise(F.lit("negative"))
-    )
+    label = F.when(s >= 4, F.lit("positive")).when(s == 3, F.lit("neutral"))
+    if not missing_is_negative:
+        label = label.when(s.isNull(), F.lit(None).cast("string"))
+    return label.otherwise(F.lit("negative"))
 
 
 def late_flag(delivered: Column | str, estimated: Column | str) -> Column:

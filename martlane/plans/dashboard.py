@@ -148,16 +148,18 @@ class DashboardFilter:
         return cond
 
 
-def filtered_kpis(wide: DataFrame, flt: DashboardFilter | None = None) -> DataFrame:
+def filtered_kpis(wide: DataFrame, flt: DashboardFilter | None = None, each_order_once: bool = False) -> DataFrame:
     """Headline figures of the kept rows; zero rows when nothing is kept.
 
     An order's payment counts once per kept item row; the average order value is
     the mean over kept orders of their summed payment (0 for an order whose
-    payments are all missing).
+    payments are all missing).  With ``each_order_once=True`` an order's payment
+    counts once however many of its item rows are kept.
     """
     kept = wide.where((flt or DashboardFilter()).condition())
+    order_cents = F.max("payment_cents") if each_order_once else F.sum("payment_cents")
     per_order = kept.groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_cents"), F.lit(0)).alias("_order_cents"),
+        F.coalesce(order_cents, F.lit(0)).alias("_order_cents"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum("review_score").alias("_score_sum"),
         F.count("review_score").alias("_score_n"),

@@ -102,13 +102,14 @@ def order_item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def dim_orders_with_cents(orders_raw: DataFrame, items_raw: DataFrame) -> DataFrame:
+def dim_orders_with_cents(orders_raw: DataFrame, items_raw: DataFrame, pair_rows: bool = True) -> DataFrame:
     """``dim_orders`` plus the exact cent totals used by later aggregates.
 
     Its rows are the pairs (o, f) of order rows with equal ``order_id``: columns
     come from o and the late flag from f.  The pairs are produced without a
     self-join: each o row is joined to its order's count of late and on-time f
-    rows and repeated that many times.
+    rows and repeated that many times.  With ``pair_rows=False`` each order row
+    appears once, with its own late flag.
     """
     orders = stage_orders(orders_raw)
     rollup = order_item_rollup(stage_order_items(items_raw))
@@ -116,9 +117,15 @@ def dim_orders_with_cents(orders_raw: DataFrame, items_raw: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("_versions"),
         F.sum(late_flag("order_delivered_customer_date", "order_estimated_delivery_date")).alias("_late"),
     )
-    base = orders.join(rollup, "order_id", "left").join(flags, "order_id", "left")
-    # One output row per f row: positions 1.._late carry flag 1, the rest flag 0.
-    expanded = base.withColumn("_f", F.explode(F.sequence(F.lit(1), F.col("_versions").cast("int"))))
+    base = orders.join(rollup, "order_id", "left")
+    if pair_rows:
+        # One output row per f row: positions 1.._late carry flag 1, the rest flag 0.
+        expanded = base.join(flags, "order_id", "left").withColumn(
+            "_f", F.explode(F.sequence(F.lit(1), F.col("_versions").cast("int")))
+        )
+    else:
+        own = late_flag("order_delivered_customer_date", "order_estimated_delivery_date")
+        expanded = base.withColumn("_f", F.lit(1)).withColumn("_late", own)
     return expanded.select(
         "order_id",
         "customer_id",
@@ -250,8 +257,16 @@ def dim_customers(customers_raw: DataFrame, orders_raw: DataFrame, items_raw: Da
     return dim_customers_with_cents(customers_raw, orders_raw, items_raw).select(*DIM_CUSTOMERS_COLUMNS)
 
 
-def dim_sellers(sellers_raw: DataFrame, items_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
-    """One row per seller with sales: least location values, orders, revenue and late rate."""
+def dim_sellers(
+    sellers_raw: DataFrame, items_raw: DataFrame, orders_raw: DataFrame, late_orders: bool = False
+) -> DataFrame:
+    """One row per seller with sales: least location values, orders, revenue and late rate.
+
+    The late rate divides late *item rows* (times matching order rows) by the
+    seller's distinct matched orders, so it can exceed 1.  With
+    ``late_orders=True`` it is the share of the seller's matched orders that
+    have a late row, between 0 and 1.
+    """
     sellers = stage_sellers(sellers_raw)
     items = stage_order_items(items_raw)
     listing = sellers.groupBy("seller_id").agg(
@@ -268,10 +283,15 @@ def dim_sellers(sellers_raw: DataFrame, items_raw: DataFrame, orders_raw: DataFr
         )
     )
     per_item = items.join(order_late, "order_id", "left")
+    late_measure = (
+        F.countDistinct(F.when(F.col("_late_rows") > 0, F.col("order_id")))
+        if late_orders
+        else F.sum("_late_rows")
+    )
     sales = per_item.groupBy("seller_id").agg(
         F.countDistinct("order_id").alias("num_orders"),
         F.sum(to_cents("price") + to_cents("freight_value")).alias("_cents"),
-        F.sum("_late_rows").alias("_late"),
+        late_measure.alias("_late"),
         F.countDistinct(F.when(F.col("_late_rows").isNotNull(), F.col("order_id"))).alias("_matched"),
     )
     joined = listing.join(sales, "seller_id", "inner")

@@ -102,3 +102,27 @@ def test_filter_with_no_rows_kept_gives_no_row(spark, root):
     some = dashboard.interactive_dashboard_filter(spark, root, DashboardFilter(states=("SP",), payment_min=25.0))
     row = some.collect()[0]
     assert row["total_orders"] == 2  # o1 (330) and o3 (46); o2 pays 24
+
+
+def test_corrected_options(spark, root):
+    from fixtures import landing_frames
+    from martlane.functions.labels import sentiment_label
+    from martlane.plans import dashboard as dash
+    from martlane.plans import extended as ext
+
+    t = landing_frames(spark)
+    # A repeated order row: pairs give 4 rows for o1, one row per order row gives 2.
+    orders = t["order_headers"].unionByName(t["order_headers"].where("order_id = 'o1'"))
+    pairs = ext.dim_orders(orders, t["order_items"]).where("order_id = 'o1'").count()
+    single = ext.dim_orders_with_cents(orders, t["order_items"], pair_rows=False).where("order_id = 'o1'").count()
+    assert (pairs, single) == (4, 2)
+    rates = {
+        r["seller_id"]: r["late_delivery_rate"]
+        for r in ext.dim_sellers(t["sellers"], t["order_items"], t["order_headers"], late_orders=True).collect()
+    }
+    assert rates["s1"] == 1.0 and abs(rates["s2"] - 1 / 3) < 1e-12
+    labels = spark.createDataFrame([(5,), (None,)], "s long").select(sentiment_label("s", False).alias("l"))
+    assert [r["l"] for r in labels.collect()] == ["positive", None]
+    wide = dashboard.wide_fact(spark, root)
+    once = dash.filtered_kpis(wide, each_order_once=True).collect()[0]
+    assert once["total_revenue"] == 400.0
