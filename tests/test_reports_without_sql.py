@@ -32,5 +32,5 @@ def test_validation_run_covers_forty_rules_and_ands_the_tables(spark, tmp_path):
     assert all(r["passed"] + r["failed"] == r["evaluated"] for r in summary)
     overall = all(r["success"] for r in summary)
     assert all(r["overall_success"] == overall for r in summary)
-    history = spark.read.parquet(str(tmp_path / "run" / "history"))
+    history = validation.read_history(spark, str(tmp_path / "run" / "history"))
     assert history.count() == 40 and history.select("run_name").distinct().count() == 1
