@@ -57,3 +57,22 @@ def test_format_metric(spark):
     df = spark.createDataFrame([(1234567.125, 70.25)], "v double, p double")
     row = df.select(format_metric("v", 2).alias("v"), format_metric("p", 1, percent=True).alias("p")).collect()[0]
     assert row["v"] == "1,234,567.12" and row["p"] == "70.2%"
+
+
+def test_typed_csv_scan_and_views(spark, tmp_path):
+    from martlane.sources.csv_files import read_csv_typed, write_csv
+    from martlane.sources.tables import as_view
+
+    # Made-up order rows.
+    df = spark.createDataFrame(
+        [("o1", "2018-01-02 03:04:05", "12.50", "x"), ("o2", "", "7", "y")], "id string, ts string, value string, s string"
+    )
+    path = str(tmp_path / "orders")
+    write_csv(df, path)
+    typed = read_csv_typed(spark, path, columns=["id", "ts", "value"], timestamps=["ts"])
+    assert typed.columns == ["id", "ts", "value"]
+    rows = {r["id"]: r for r in typed.collect()}
+    assert str(rows["o1"]["ts"]) == "2018-01-02 03:04:05" and rows["o2"]["ts"] is None
+    assert rows["o1"]["value"] == 12.5
+    as_view(typed, "typed_orders")
+    assert spark.sql("SELECT COUNT(*) FROM typed_orders").collect()[0][0] == 2
