@@ -1,6 +1,6 @@
 """Toxic passages by maximum-scoring segment search.
 
-Training counts words in toxic and clean documents.  A word's log-odds of standing in a toxic
+Training counts the toxic and the clean documents that hold a word.  The word's log-odds of standing in a toxic
 document has a Dirichlet prior centred on the log-odds of its first letters, so that an
 unseen inflection of a toxic word scores like its relatives, and a rare ordinary word stays
 near zero.  Words without a clear toxic tendency cost a little.
@@ -27,14 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlane.llm.words import NOT_LETTERS, byte_runs, hash_words
+from martlane.llm.words import NOT_LETTERS, byte_runs, hash_words, mix
 
 # Most labelled documents that are read for training.
 TRAINING_DOCUMENTS = 30_000
 # Lengths in bytes of the word beginnings that back a word up.
 PREFIXES = (4, 5, 6)
-# Weight of the prior, in words.
-PRIOR_WORDS = 4.0
+# Weight of the prior, in documents.
+PRIOR_DOCUMENTS = 8.0
 # Log-odds under which a word counts as ordinary, and what an ordinary word costs.
 LEAST_LOG_ODDS = 1.5
 ORDINARY_COST = 0.25
@@ -144,16 +144,14 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
             row = 0
             for data, offsets in byte_runs(batch.column(0)):
                 words = hash_words(data, offsets, NOT_LETTERS, PREFIXES)
-                own = np.repeat(label[row : row + len(offsets) - 1], np.diff(words.starts))
+                doc = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(words.starts))
                 row += len(offsets) - 1
-                if not len(own):
-                    continue
-                names = np.concatenate([words.hashes, np.repeat(words.hashes[:, -1:], 1, axis=1)], axis=1)[:, :-1]
-                for level in range(names.shape[1]):
-                    # Each word with the beginning that backs it up.
-                    terms, first, codes = np.unique(names[:, level], return_index=True, return_inverse=True)
-                    toxic = np.bincount(codes, weights=own, minlength=len(terms)).astype(np.int64)
-                    parent = names[first, level - 1] if level else np.zeros(len(terms), np.uint64)
+                for level in range(words.hashes.shape[-1] if len(doc) else 0):
+                    # A word counts once per document, with the beginning that backs it up.
+                    once = np.unique(mix(words.hashes[:, level] ^ mix(doc)), return_index=True)[1]
+                    terms, first, codes = np.unique(words.hashes[once, level], return_index=True, return_inverse=True)
+                    toxic = np.bincount(codes, weights=label[doc[once]]).astype(np.int64)
+                    parent = words.hashes[once[first], level - 1] if level else np.zeros(len(terms), np.uint64)
                     columns = [terms.view(np.int64), parent.view(np.int64), toxic, np.bincount(codes) - toxic]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(terms), level)), *map(pa.array, columns)], ["level", "term", "parent", "toxic", "clean"]
@@ -162,7 +160,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     schema = "level long, term long, parent long, toxic long, clean long"
     counted = sample.select("text", "label").mapInArrow(count, schema).groupBy("level", "term")
     counts = counted.agg(F.min("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # A word seen once tells no more than its beginning.
+    # A word of one document tells no more than its beginning.
     table = counts.where("toxic + clean > 1").toPandas()
     top = table[table.level == 0]
     toxic, clean = float(top.toxic.sum()), float(top.clean.sum())
@@ -172,7 +170,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     share: dict[int, float] = {}
     for _, level in table.sort_values("level").groupby("level"):
         prior = np.array([share.get(p, base) for p in level.parent])
-        posterior = (level.toxic + PRIOR_WORDS * prior) / (level.toxic + level.clean + PRIOR_WORDS)
+        posterior = (level.toxic + PRIOR_DOCUMENTS * prior) / (level.toxic + level.clean + PRIOR_DOCUMENTS)
         share.update(zip(level.term, posterior))
     terms = np.array(list(share), np.int64).view(np.uint64)
     odds = np.array(list(share.values()))
@@ -195,7 +193,8 @@ def _calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     label, n = rows.label.to_numpy(float), np.maximum(rows.n.to_numpy(float), 1)
     best = np.array([max(t, default=0.0) for t in rows.totals])
     # Clean documents' best totals: mean and spread give the extreme-value law's constants.
-    clean = best[label == 0]
+    # A few mislabelled documents or endlessly repeated words would swamp the spread.
+    clean = np.minimum(best[label == 0], np.quantile(best[label == 0], 0.99))
     decay = float(np.clip(np.pi / np.sqrt(6) / max(clean.std(), 1e-3), 0.2, 2.0))
     log_rate = float(np.mean(decay * clean - np.log(n[label == 0])) - 0.5772)
     fitted = ToxicityModel(model.terms, model.scores, decay, log_rate)
