@@ -23,6 +23,8 @@ only through others with the same set; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,38 +46,60 @@ class SimilarityBlocks:
     """Cuts shingle sets into blocks of which two similar sets share at least one.
 
     Sets of a and b >= a shingles reach the similarity ``percent`` only if they differ in at
-    most ``(100 - percent) / percent * a`` shingles.  Each size class has that many blocks for
-    its largest size, and some spare ones.  Similar sets thus agree on more blocks than the
-    spare ones; as long as fewer blocks than that hold no or only one shingle, an agreeing
-    block with two or more exists, and only such blocks are indexed.  A set that fails this is
-    indexed once more under another order, as is every set similar to it that fails as well.
+    most ``(100 - percent) / percent * a`` shingles.  Each size class has more blocks than its
+    largest sets may differ in, so two similar sets agree on all of the surplus at least.
+    Only blocks with some content are indexed.  That suffices as long as a set has fewer
+    poor blocks than the surplus; a set that has more is indexed once more under another
+    order, as is every set similar to it that has more as well.
     """
 
     def __init__(self, percent: int):
+        if not 70 <= percent < 100:
+            raise ValueError("the similarity must lie between 70 and 99 percent")
         self.percent = percent
         # Smaller sets can only link to equal ones.
         self.least = -(-percent // (100 - percent))
         self.tops = [self.least - 1]
         while self.tops[-1] < 1 << 40:
             self.tops.append(self.tops[-1] * 5 // 4 + 1)
+        self.layouts: dict[int, tuple[int, int, int]] = {}
+
+    def layout(self, size_class: int) -> tuple[int, int, int]:
+        """A class's number of blocks, how many similar sets agree on, and the shingles a block needs to count.
+
+        Blocks that need two shingles tell sets apart better.  Where the similarity is too
+        low for that, one shingle has to do.
+        """
+        if size_class not in self.layouts:
+            differing = (100 - self.percent) * self.tops[size_class] // self.percent
+            smallest = self.tops[size_class - 1] + 1
+            for needed, most in ((2, 3 * differing // 2 + 4), (1, 4 * differing + 8)):
+                for blocks in range(differing + 2, most, max(1, differing // 50)):
+                    mean = smallest / blocks
+                    poor = blocks * math.exp(-mean) * (1 + mean if needed == 2 else 1)
+                    if blocks - differing > poor + 2 * math.sqrt(poor):
+                        break
+                else:
+                    continue
+                break
+            self.layouts[size_class] = blocks, blocks - differing, needed
+        return self.layouts[size_class]
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """The index keys of a sorted set of 64-bit shingle hashes."""
         n, out = len(shingles), [np.zeros(0, np.uint64)]
         lowest = int(np.searchsorted(self.tops, -(-self.percent * n // 100)))
         for size_class in range(max(lowest, 1), int(np.searchsorted(self.tops, n)) + 1):
-            differing = (100 - self.percent) * self.tops[size_class] // self.percent
-            spare = 3 + differing // 5
-            blocks = differing + spare
-            for order in range(64):
+            blocks, agreeing, needed = self.layout(size_class)
+            for order in itertools.count():
                 h = shingles if order == 0 else np.sort(mix(shingles, order))
                 block = (h >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 first = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))
-                full = np.diff(np.append(first, n)) >= 2
+                full = np.diff(np.append(first, n)) >= needed
                 content = np.add.reduceat(mix(h, 7), first)
                 place = block[first] + np.uint64((size_class << 40) + (order << 32))
                 out.append(mix(content ^ mix(place, 8))[full])
-                if blocks - int(full.sum()) < spare:
+                if blocks - int(full.sum()) < agreeing:
                     break
         return np.concatenate(out)
 
