@@ -19,8 +19,10 @@ score is 0; repeated rows get equal scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.words import NOT_LETTERS, byte_runs, hash_words, mix
+from martlane.session import run_folder
+from martlane.sources.tables import materialize
 
 # Most labelled documents that are read for training.
 TRAINING_DOCUMENTS = 30_000
@@ -161,20 +165,26 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     counted = sample.select("text", "label").mapInArrow(count, schema).groupBy("level", "term")
     counts = counted.agg(F.min("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # A word of one document tells no more than its beginning.
-    table = counts.where("toxic + clean > 1").toPandas()
-    top = table[table.level == 0]
-    toxic, clean = float(top.toxic.sum()), float(top.clean.sum())
+    counts = materialize(counts.where("toxic + clean > 1"), run_folder(sample.sparkSession, "word_counts"))
+    toxic, clean = counts.where("level = 0").agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
     base = toxic / (toxic + clean)
-    share: dict[int, float] = {}
-    for _, level in table.sort_values("level").groupby("level"):
-        prior = np.array([share.get(p, base) for p in level.parent])
-        posterior = (level.toxic + PRIOR_DOCUMENTS * prior) / (level.toxic + level.clean + PRIOR_DOCUMENTS)
-        share.update(zip(level.term, posterior))
-    terms = np.array(list(share), np.int64).view(np.uint64)
-    odds = np.array(list(share.values()))
-    scores = np.log(odds / (1 - odds)) - np.log(base / (1 - base))
+
+    # From short beginnings to whole words, each level's shares being the next one's prior.
+    share = (F.col("toxic") + PRIOR_DOCUMENTS * F.col("prior")) / (F.col("toxic") + F.col("clean") + PRIOR_DOCUMENTS)
+    odds = F.log(F.col("share") / (1 - F.col("share"))) - math.log(base / (1 - base))
+    level = counts.where("level = 0").withColumns({"prior": F.lit(base), "above": F.lit(0.0)})
+    levels = []
+    for k in range(len(PREFIXES) + 1):
+        if k:
+            above = levels[-1].select(F.col("term").alias("parent"), F.col("share").alias("prior"), F.col("score").alias("above"))
+            level = counts.where(F.col("level") == k).join(above, "parent")
+        levels.append(level.withColumn("share", share).withColumn("score", odds).select("term", "share", "score", "above"))
+    # Ordinary words are left out, unless their beginning is toxic.
+    clear = reduce(DataFrame.unionByName, levels).where(F.greatest("score", "above") >= LEAST_LOG_ODDS)
+    table = clear.groupBy("term").agg(F.max_by("score", F.abs("score")).alias("score")).toPandas()
+    terms, scores = table.term.to_numpy(np.int64).view(np.uint64), table.score.to_numpy(float)
     order = np.argsort(terms)
     model = ToxicityModel(terms[order], scores[order])
     return _calibrate(sample, model)
