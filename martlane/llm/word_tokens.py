@@ -86,63 +86,70 @@ class WordTokens:
 
     def _follows(self, last: str, token: str) -> bool:
         """Whether ``token`` may stand after ``last``; an empty ``last`` is the word's start."""
-        pair = (last, token)
-        found = self.may_follow.get(pair)
-        if found is None:
-            if len(self.may_follow) >= REMEMBERED:
-                self.may_follow.clear()
-            both = [last, token] if last else [token]
-            found = self.may_follow[pair] = self._merge([p for t in both for p in self._parts(t)]) == both
-        return found
-
-    def _last_token(self, word: str, end: int, lasts: list[str], mark: str) -> str:
-        """The last token of ``word[:end]``, given those of all shorter beginnings."""
-        for begin in range(max(0, end - self.longest), end):
-            token = word[begin:end] + mark
-            if token in self.ids and self._follows(lasts[begin], token):
-                return token
-        raise ValueError("the vocabulary lacks a byte")
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        both = [last, token] if last else [token]
+        return self._merge([p for t in both for p in self._parts(t)]) == both
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of each distinct word (bytes written as letters), by a walk over their trie."""
-        out: dict[str, tuple[int, ...]] = {}
+        if len(self.may_follow) > REMEMBERED:
+            self.may_follow.clear()
+        ids, may_follow, longest = self.ids, self.may_follow, self.longest
+        out: dict[str, list[int]] = {}
         lasts, before = [""], ""  # lasts[k]: last token of the current word's first k letters
         for word in sorted(words):
-            shared = 0
+            size, shared = len(word), 0
             for a, b in zip(word, before):
                 if a != b:
                     break
                 shared += 1
-            del lasts[min(shared, len(word) - 1) + 1 :]
-            for end in range(len(lasts), len(word)):
-                lasts.append(self._last_token(word, end, lasts, ""))
-            # The last letter carries the word-end mark and is a leaf of its own.
-            token, at, ids = self._last_token(word, len(word), lasts, self.end), len(word), []
-            mark = len(self.end)
-            while True:
-                ids.append(self.ids[token])
-                at -= len(token) - mark
-                if not at:
-                    break
-                token, mark = lasts[at], 0
-            out[word] = tuple(reversed(ids))
+            del lasts[min(shared, size - 1) + 1 :]
+            for end in range(len(lasts), size + 1):
+                # The last letter carries the word-end mark and is a leaf of its own.
+                mark = self.end if end == size else ""
+                for begin in range(end - 1, max(0, end - longest) - 1, -1):
+                    token = word[begin:end] + mark
+                    if token in ids:
+                        pair = (lasts[begin], token)
+                        fits = may_follow.get(pair)
+                        if fits is None:
+                            fits = may_follow[pair] = self._follows(*pair)
+                        if fits:
+                            break
+                else:
+                    raise ValueError("the vocabulary lacks a byte")
+                lasts.append(token)
+            token, at, found = lasts.pop(), size + len(self.end), []
+            while at:
+                found.append(ids[token])
+                at -= len(token)
+                token = lasts[at] if at else ""
+            found.reverse()
+            out[word] = found
             before = word
         return out
 
     def _words(self, string: str) -> list[str]:
-        """The words of a string without white space, their bytes written as letters."""
+        """The normalised words of a string without white space."""
+        if string.isascii():
+            plain = string.lower()
+            return [plain] if plain.isalpha() else self.cut.findall(plain)
         if max(string) > LATIN:
             plain = self.library.normalizer.normalize_str(string)
-            return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
-        plain = unicodedata.normalize("NFC", string).lower()
-        return [w.encode().decode("latin-1").translate(self.letters) for w in self.cut.findall(plain)]
+            return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+        return self.cut.findall(unicodedata.normalize("NFC", string).lower())
 
     def _learn(self, strings: set[str]) -> None:
-        """Encode strings without white space that are not known yet."""
+        """Encode strings without white space that are not known yet, and the words in them."""
+        known = self.known
         cut = {s: self._words(s) for s in strings}
-        encoded = self.encode_words(set(chain.from_iterable(cut.values())))
-        for s, words in cut.items():
-            self.known[s] = array("i", chain.from_iterable([encoded[w] for w in words])).tobytes()
+        words = set(chain.from_iterable(cut.values())) - known.keys()
+        letters = {w: w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters) for w in words}
+        encoded = self.encode_words(letters.values())
+        for w, form in letters.items():
+            known[w] = array("i", encoded[form]).tobytes()
+        for s, own in cut.items():
+            if len(own) != 1 or own[0] != s:
+                known[s] = b"".join([known[w] for w in own])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts."""
