@@ -98,8 +98,9 @@ def build_extended_project(spark: SparkSession, root: str, out_dir: str) -> tupl
     sizes = []
     for name, (build, table) in STAGING_BUILDERS.items():
         staged = build(read_table(spark, root, table))
-        # Counting the staged view evaluates every strict cast.
-        sizes.append((name, staged.select(*staged.columns).count()))
+        # Counting each column's values evaluates every strict cast; a plain row count would skip them.
+        values = [F.count(c).alias(f"_n{k}") for k, c in enumerate(staged.columns)]
+        sizes.append((name, staged.agg(F.count(F.lit(1)).alias("row_count"), *values).first()["row_count"]))
     marts = plan.build_extended_marts(_raw(spark, root), lambda df, name: materialize(df, f"{out_dir}/{name}"))
     models = {
         "dim_orders": marts["dim_orders"].select(*plan.DIM_ORDERS_COLUMNS),

@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that a job broadcasts after checking its size.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
-
-    Beyond the limit the side is left to the planner, which shuffles it (and
-    adaptive execution may still broadcast it once its real size is known).
-    """
-    seen = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if seen <= max_rows else df
-
-
 def assert_unique_key(df: DataFrame, key: list[str]) -> None:
     """Raise when a value of ``key`` occurs more than once."""
     dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlane.functions.casts import blank_to_null, from_cents, lenient_double, lenient_long, lenient_timestamp, to_cents
 from martlane.functions.labels import year_month
-from martlane.operators.joins import broadcast_if_small, salted_join
+from martlane.operators.joins import salted_join
 from martlane.operators.ranking import top_k
 
 WIDE_COLUMNS = (
@@ -73,9 +73,7 @@ def item_wide_fact(
         lenient_double("freight_value").alias("freight_value"),
     )
     products = _blank_free(products_raw, ["product_id", "product_category_name"])
-    translation = broadcast_if_small(
-        _blank_free(translation_raw, ["product_category_name", "product_category_name_english"])
-    )
+    translation = _blank_free(translation_raw, ["product_category_name", "product_category_name_english"])
     sellers = _blank_free(sellers_raw, ["seller_id", "seller_state", "seller_city"])
     payments = payments_raw.groupBy(blank_to_null("order_id").alias("order_id")).agg(
         F.sum(to_cents(lenient_double("payment_value"))).alias("payment_cents")
@@ -178,8 +176,9 @@ def filtered_kpis(wide: DataFrame, flt: DashboardFilter | None = None, each_orde
     )
 
 
-def _shortest_text(c):
-    return c.cast("string")
+def _amount(c):
+    """An amount rounded to one decimal that is written without an exponent."""
+    return F.bround(c, 1).cast("decimal(38,1)")
 
 
 def facet_defaults(wide: DataFrame, k: int = 50, ceiling_share: float = 0.7) -> DataFrame:
@@ -194,15 +193,15 @@ def facet_defaults(wide: DataFrame, k: int = 50, ceiling_share: float = 0.7) ->
     named = [
         ("year_min", F.col("y0")),
         ("year_max", F.col("y1")),
-        ("payment_min", F.bround("p0", 1)),
-        ("payment_max", F.bround("p1", 1)),
-        ("payment_default_max", F.bround(default_max, 1)),
+        ("payment_min", _amount("p0")),
+        ("payment_max", _amount("p1")),
+        ("payment_default_max", _amount(default_max)),
     ]
     bound_rows = bounds.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(name).alias("facet"), _shortest_text(value).alias("option_value"))
+                    F.struct(F.lit(name).alias("facet"), value.cast("string").alias("option_value"))
                     for name, value in named
                 ]
             )

@@ -91,8 +91,10 @@ def order_item_rollup(items: DataFrame) -> DataFrame:
         F.sum(to_cents("price") + to_cents("freight_value")).alias("_value_cents"),
         F.sum(to_cents("freight_value")).alias("_freight_cents"),
     )
-    # The primary seller has the largest value; ties go to the smallest seller id.
-    primary = F.min(F.struct((-F.col("_value_cents")).alias("neg_value"), F.col("seller_id"))).getField("seller_id")
+    # The primary seller has the largest value; ties go to the smallest seller id, unknown values come last.
+    primary = F.min(
+        F.struct(F.col("_value_cents").isNull().alias("unknown"), (-F.col("_value_cents")).alias("neg_value"), F.col("seller_id"))
+    ).getField("seller_id")
     return per_seller.groupBy("order_id").agg(
         F.sum("_rows").cast("bigint").alias("num_items"),
         F.sum("_value_cents").alias("value_cents"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from martlane.functions.casts import lenient_double, lenient_timestamp, normalize_code
 from martlane.functions.labels import year_month
 from martlane.operators.checks import DataTest, key_tests
-from martlane.operators.joins import broadcast_if_small
 from martlane.operators.ranking import top_k
 from martlane.operators.stats import pearson
 from martlane.operators.sampling import seeded_sample
@@ -58,9 +57,7 @@ def star_dim_products(products_raw: DataFrame, translation_raw: DataFrame) -> Da
         "product_height_cm",
         "product_width_cm",
     )
-    lookup = broadcast_if_small(
-        translation_raw.select("product_category_name", "product_category_name_english")
-    )
+    lookup = translation_raw.select("product_category_name", "product_category_name_english")
     joined = products.join(lookup, "product_category_name", "left")
     return joined.select(
         "product_id",

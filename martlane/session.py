@@ -47,13 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does the session get one, placed under the SQL
-    warehouse folder, which on a cluster is shared storage as well.
+    Only a local session may do without: it gets one under the SQL warehouse
+    folder.  On a cluster that folder could lie on the driver's machine alone, so
+    the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

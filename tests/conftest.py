@@ -1,21 +1,14 @@
-"""Shared fixtures: one local session and DuckDB views over the landing tables."""
+"""Shared fixtures: one local session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
-from martlane.schemas import ENTITIES
 from martlane.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """The landing folder of one scale (or 'odd'), under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.driver.memory": "4g"}
@@ -29,13 +22,3 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def duck(root: str):
-    """A DuckDB connection with one view per landing table."""
-    import duckdb
-
-    con = duckdb.connect()
-    for e in ENTITIES:
-        con.execute(f"CREATE VIEW {e.name} AS SELECT * FROM read_parquet('{root}/{e.name}.parquet')")
-    return con

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from landing_data import data_dir
 from martlane.jobs import dashboard, extended, sentiment, star
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landing_data import data_dir
 from martlane.jobs import star, validation
 
 
