@@ -120,7 +120,7 @@ def fit_languages(sample: DataFrame) -> LanguageModel:
     parts = sample.select("text", "label").mapInArrow(bundle, "lang string, profile array<double>")
     sums = parts.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("v")).orderBy("lang").collect()
-    matrix = np.array([[x.value for x in r.v] for r in rows]).reshape(len(rows), -1)
+    matrix = np.array([[x.value for x in r.v] for r in rows]).reshape(len(rows), DIMENSIONS)
     norms = np.linalg.norm(matrix, axis=1, keepdims=True) if len(rows) else 1.0
     return LanguageModel(tuple(r.lang for r in rows), (matrix / np.maximum(norms, 1e-9)).astype(np.float32))
 
