@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlane.jobs.extended import fact_customer
 from martlane.jobs.sentiment import SENTIMENT_FACT_SQL, sentiment_fact
+from martlane.operators.frames import incomplete_rows
 from martlane.plans import analysis as plan
 from martlane.session import run_folder
 from martlane.sources.landing import read_table
@@ -23,6 +25,19 @@ def item_payment_frame(spark: SparkSession, root: str) -> DataFrame:
     return _frame(spark, root)
 
 
+def incomplete_item_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the item and payment frame that lack a value; models drop them."""
+    return incomplete_rows(_frame(spark, root))
+
+
+def customer_feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return plan.customer_feature_correlations(fact_customer(spark, root))
+
+
+def sentiment_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return plan.sentiment_box_stats(sentiment_fact(spark, root))
+
+
 def item_payment_correlations(spark: SparkSession, root: str) -> DataFrame:
     return plan.item_payment_correlations(_frame(spark, root))
 
@@ -194,3 +209,21 @@ WITH c AS (
 SELECT product_id, negative_reviews, row_number() OVER (ORDER BY negative_reviews DESC, product_id) AS rank_no
 FROM c QUALIFY rank_no <= 10
 """
+
+INCOMPLETE_ITEM_PAYMENTS_SQL = (
+    f"SELECT * FROM ({ITEM_PAYMENT_FRAME_SQL}) f WHERE "
+    + " OR ".join(f"f.{c} IS NULL" for c in plan.ITEM_COLUMNS + plan.PAYMENT_COLUMNS + plan.CUSTOMER_COLUMNS)
+)
+
+SENTIMENT_BOX_STATS_SQL = f"""
+WITH s AS ({SENTIMENT_FACT_SQL}),
+f AS (SELECT 'review_score' AS measure, sentiment_label, CAST(review_score AS DOUBLE) AS v FROM s WHERE review_score IS NOT NULL
+      UNION ALL
+      SELECT 'freight_value', sentiment_label, freight_value FROM s WHERE freight_value IS NOT NULL),
+q AS (SELECT measure, sentiment_label, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM f GROUP BY 1, 2)
+SELECT q.*, MIN(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       MAX(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN f USING (measure, sentiment_label) GROUP BY ALL
+"""

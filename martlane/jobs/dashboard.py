@@ -75,7 +75,8 @@ def interactive_dashboard_filter(
 
 
 def facet_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return plan.facet_defaults(wide_fact(spark, root))
+    # Bounds, states and categories each read the table, so it is built once.
+    return plan.facet_defaults(materialize(wide_fact(spark, root), run_folder(spark, "facet_defaults")))
 
 
 def customers_by_state(spark: SparkSession, root: str) -> DataFrame:

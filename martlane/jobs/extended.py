@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlane.operators.checks import run_tests
 from martlane.plans import extended as plan
-from martlane.plans import staging
+from martlane.plans import routes, staging
 from martlane.session import run_folder
 from martlane.sources.landing import read_table
 from martlane.sources.tables import materialize
@@ -64,6 +64,13 @@ def fact_customer(spark: SparkSession, root: str) -> DataFrame:
     return plan.fact_customer(_dim_customers(spark, root), _fact_with_cents(spark, root))
 
 
+def freight_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Average freight and distance of every route from a seller state to a customer state."""
+    return routes.freight_by_route(
+        _fact_with_cents(spark, root), staging.stage_geolocation(read_table(spark, root, "geolocation"))
+    )
+
+
 def revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
     return plan.revenue_by_location(_fact_with_cents(spark, root))
 
@@ -359,3 +366,19 @@ UNION ALL SELECT 'dim_sellers', (SELECT COUNT(*) FROM dim_sellers)
 UNION ALL SELECT 'fact_orders', (SELECT COUNT(*) FROM fact_orders)
 UNION ALL SELECT 'fact_customer', (SELECT COUNT(*) FROM customers)
 """
+
+FREIGHT_BY_ROUTE_SQL = f"""
+WITH {_FACT_ORDERS_CTE},
+z AS (SELECT CAST(geolocation_zip_code_prefix AS BIGINT) AS zip, radians(median(CAST(geolocation_lat AS DOUBLE))) AS lat,
+             radians(median(CAST(geolocation_lng AS DOUBLE))) AS lng
+      FROM geolocation WHERE geolocation_zip_code_prefix <> '' GROUP BY 1),
+f AS (SELECT upper(trim(f.seller_state)) AS seller_state, upper(trim(f.customer_state)) AS customer_state, f.total_freight,
+             2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+                                           + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ** 2))) AS km,
+             a.zip IS NOT NULL AND b.zip IS NOT NULL AS located
+      FROM fact_orders f LEFT JOIN z a ON a.zip = TRY_CAST(f.seller_zip AS BIGINT)
+                         LEFT JOIN z b ON b.zip = TRY_CAST(f.customer_zip AS BIGINT))
+SELECT seller_state, customer_state, COUNT(*) AS orders, COUNT(*) FILTER (WHERE located) AS located_orders,
+       AVG(km) FILTER (WHERE located) AS avg_distance_km, AVG(total_freight) AS avg_freight
+FROM f WHERE seller_state <> '' AND customer_state <> '' GROUP BY 1, 2
+"""

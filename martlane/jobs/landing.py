@@ -35,6 +35,40 @@ def orphan_references(spark: SparkSession, root: str, out_dir: str | None = None
     return plan.orphan_references(tables)
 
 
+LOOKUPS = tuple(RELATIONSHIPS) + (
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+)
+
+
+def guarded_lookups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write each child table widened by its parent's columns, and report the lookups refused for repeated keys."""
+    tables = read_all(spark, root)
+    out_dir = out_dir or run_folder(spark, "guarded_lookups")
+
+    def look_up(child: str, column: str, parent: str, parent_column: str) -> tuple:
+        repeated, rows = plan.guarded_lookup(tables, child, column, parent, parent_column)
+        counts = (None, None)
+        if rows is not None:
+            written = materialize(rows, f"{out_dir}/{child}__{column}")
+            counts = tuple(written.agg(F.count(F.lit(1)), F.count(f"parent_{parent_column}")).collect()[0])
+        return (child, column, parent, parent_column, repeated, rows is not None, *counts)
+
+    found = run_concurrently({lookup: (lambda lookup=lookup: look_up(*lookup)) for lookup in LOOKUPS})
+    return spark.createDataFrame(
+        list(found.values()),
+        "child_table string, child_column string, parent_table string, parent_column string, "
+        "repeated_keys bigint, accepted boolean, joined_rows bigint, matched_rows bigint",
+    )
+
+
+def coded_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return plan.coded_value_counts(read_all(spark, root, tuple(plan.CODED_COLUMNS)))
+
+
+def text_column_summary(spark: SparkSession, root: str) -> DataFrame:
+    return plan.text_column_summary(read_all(spark, root))
+
+
 def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return plan.table_column_profile(read_all(spark, root))
 
@@ -180,3 +214,34 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{e.name}' AS table_name, COUNT(*) AS total_rows FROM {e.name}" for e in ENTITIES
 )
+
+CODED_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, {c} AS value, COUNT(*) AS row_count FROM {name} GROUP BY {c}"
+    for name, columns in plan.CODED_COLUMNS.items()
+    for c in columns
+)
+
+TEXT_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{e.name}' AS table_name, '{c}' AS column_name, COALESCE(SUM(n), 0) AS filled, COUNT(*) AS distinct_values, "
+    f"FIRST(v ORDER BY n DESC, v) AS top_value, COALESCE(MAX(n), 0) AS top_count, MIN(v) AS least_value, "
+    f"MAX(v) AS greatest_value FROM (SELECT {c} AS v, COUNT(*) AS n FROM {e.name} WHERE {c} <> '' GROUP BY {c})"
+    for e in ENTITIES
+    for c in e.columns
+)
+
+
+def _lookup_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    repeated = (
+        f"(SELECT COUNT(*) FROM (SELECT {parent_column} FROM {parent} WHERE {parent_column} <> '' "
+        f"GROUP BY 1 HAVING COUNT(*) > 1))"
+    )
+    matched = f"(SELECT COUNT(*) FROM {child} c JOIN {parent} p ON c.{column} = p.{parent_column} WHERE c.{column} <> '')"
+    return (
+        f"SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+        f"'{parent_column}' AS parent_column, {repeated} AS repeated_keys, {repeated} = 0 AS accepted, "
+        f"CASE WHEN {repeated} = 0 THEN (SELECT COUNT(*) FROM {child}) END AS joined_rows, "
+        f"CASE WHEN {repeated} = 0 THEN {matched} END AS matched_rows"
+    )
+
+
+GUARDED_LOOKUPS_SQL = " UNION ALL ".join(_lookup_sql(*lookup) for lookup in LOOKUPS)

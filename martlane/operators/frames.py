@@ -59,22 +59,40 @@ def date_range(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.min(column).alias("earliest"), F.max(column).alias("latest"))
 
 
+def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every row and listed column; the columns share one type."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*pairs)))
+
+
+def column_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per distinct value of each listed column, NULL included, in one pass over the table."""
+    return column_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per text column: non-NULL count, distinct count, most frequent value (ties to the least) and its frequency.
+    """Per text column: non-NULL count, distinct count, most frequent value (ties to the least), its frequency, range.
 
-    The top value comes from per-value counts, which combine map-side, so a
-    column dominated by one value does not skew the work.
+    All figures come from per-value counts, which combine map-side, so a column
+    dominated by one value does not skew the work.  A column without values has
+    zero counts and NULL values.
     """
-    out = None
-    for c in columns:
-        counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        top = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_v").alias("v")))
-        part = counts.agg(
-            F.lit(c).alias("column_name"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("count"),
-            F.count(F.lit(1)).alias("unique"),
-            top.getField("v").alias("top"),
-            (-top.getField("neg")).cast("bigint").alias("freq"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    counts = column_value_counts(df, columns).where(F.col("value").isNotNull())
+    top = F.min(F.struct((-F.col("row_count")).alias("neg"), F.col("value").alias("v")))
+    found = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("_count"),
+        F.count(F.lit(1)).alias("_unique"),
+        top.alias("_top"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name",
+        F.coalesce("_count", F.lit(0)).alias("count"),
+        F.coalesce("_unique", F.lit(0)).alias("unique"),
+        F.col("_top.v").alias("top"),
+        F.coalesce(-F.col("_top.neg"), F.lit(0)).alias("freq"),
+        "least",
+        "greatest",
+    )

@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def assert_unique_key(df: DataFrame, key: list[str]) -> None:
-    """Raise when a value of ``key`` occurs more than once."""
-    dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"key {key} is not unique, e.g. {dup[0].asDict()}")
 
-
-def join_many_to_one(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
-    """Left join that refuses a right side whose key repeats (it would fan rows out)."""
-    assert_unique_key(right, key)
-    return left.join(right, key, "left")
+def repeated_keys(df: DataFrame, key: str) -> int:
+    """How many values of ``key`` stand on more than one row; a left join to such a table multiplies rows."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").count()
 
 
 def adaptive_skew_join(spark) -> bool:

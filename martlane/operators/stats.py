@@ -1,17 +1,21 @@
 """Statistics operators: correlations, exact quantiles, box-plot figures, summaries.
 
-Exact quantiles first count each (group, value) pair, which combines map-side
-and spreads a large group over many tasks; the quantile step then holds one
-entry per distinct value of a group rather than one per row.
+Exact quantiles first count each (group, value) pair, which combines map-side,
+and then rank the counts in slices of neighbouring values, so that a group of
+any size is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlane.operators.frames import column_values
+from martlane.session import run_folder
+from martlane.sources.tables import materialize
+
 
 def pearson(a: Column, b: Column) -> Column:
     """Pearson coefficient over rows where both are present.
@@ -62,28 +66,64 @@ def correlation_matrix(df: DataFrame, columns: list[str], listwise: bool) -> Dat
     return out.select("col_a", "col_b", "pairs", "correlation")
 
 
-def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Rows per (group, value) for non-NULL values; the input of the exact quantile steps."""
-    return df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def interpolated_quantiles(counts: DataFrame, group: list[str], value: str, qs: list[float]) -> DataFrame:
-    """Per group: quantiles by linear interpolation between order statistics.
+def ranked_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Rows per (group, value) with ``_upto`` and ``_rows``: rows of the group up to that value, and all its rows.
 
-    ``counts`` comes from :func:`value_counts`; Spark's exact ``percentile`` takes
-    the row count of each value as its frequency.
+    The counts are cut into slices of neighbouring values and written once, so
+    that slice numbers stay the same when an executor is lost.  Running counts
+    are formed inside a slice and moved on by the rows of the slices before it:
+    no task holds a whole group.  Rows with a NULL value or group are left out.
     """
-    return counts.groupBy(*group).agg(
-        F.sum("_n").cast("bigint").alias("_rows"),
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(q) for q in qs]), F.col("_n")).alias("_q"),
+    spark = df.sparkSession
+    counts = df.dropna(subset=[*group, value]).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = counts.repartitionByRange(slices, *group, value).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(sliced, run_folder(spark, "ranked_counts"))
+    whole = Window.partitionBy(*group)
+    starts = (
+        sliced.groupBy("_slice", *group)
+        .agg(F.sum("_n").alias("_in_slice"))
+        .select(
+            "_slice",
+            *group,
+            (F.sum("_in_slice").over(whole.orderBy("_slice")) - F.col("_in_slice")).alias("_start"),
+            F.sum("_in_slice").over(whole).alias("_rows"),
+        )
+    )
+    running = F.sum("_n").over(Window.partitionBy("_slice", *group).orderBy(value))
+    return (
+        sliced.withColumn("_running", running)
+        .join(starts, ["_slice", *group])
+        .select(*group, value, "_n", (F.col("_start") + F.col("_running")).alias("_upto"), "_rows")
     )
 
 
-def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
+def interpolated_quantiles(ranked: DataFrame, group: list[str], value: str, qs: list[float]) -> DataFrame:
+    """Per group of :func:`ranked_counts`: ``_rows``, and quantiles ``_q`` interpolated between order statistics."""
+    v = F.col(value).cast("double")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_upto") - F.col("_n")) & (position < F.col("_upto")), v))
+
+    found = []
+    for q in qs:
+        position = F.lit(q) * (F.col("_rows") - 1)
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        found.append(low + (high - low) * F.max(position - F.floor(position)))
+    return ranked.groupBy(*group).agg(F.max("_rows").cast("bigint").alias("_rows"), F.array(*found).alias("_q"))
+
+
+def discrete_quantile(value: str, q: float) -> Column:
+    """Aggregate over :func:`ranked_counts`: the least value that at least a share ``q`` of the rows do not exceed."""
+    return F.min(F.when(F.col("_upto") >= F.lit(q) * F.col("_rows"), F.col(value)))
+
+
+def box_stats(df: DataFrame, group: str | list[str], value: str) -> DataFrame:
     """Per group: n, quartiles, Tukey whiskers (1.5 IQR) and the outlier count."""
-    counts = value_counts(df.where(F.col(group).isNotNull()), [group], value)
-    quart = interpolated_quantiles(counts, [group], value, [0.25, 0.5, 0.75]).select(
-        group,
+    group = [group] if isinstance(group, str) else group
+    ranked = ranked_counts(df, group, value)
+    quart = interpolated_quantiles(ranked, group, value, [0.25, 0.5, 0.75]).select(
+        *group,
         F.col("_rows").alias("n"),
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
@@ -93,8 +133,8 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         "_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     )
     v = F.col(value).cast("double")
-    joined = counts.join(fenced, group)
-    return joined.groupBy(group, "n", "q1", "median", "q3").agg(
+    joined = ranked.join(fenced, group)
+    return joined.groupBy(*group, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_n"))), F.lit(0))
@@ -106,41 +146,33 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 def describe_numeric(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
-    Each column gets one aggregate for its moments and one (value, count)
-    aggregate for its quartiles; both are one-row frames put side by side.
+    One aggregate gives the moments of all columns, and one ranking of their
+    (column, value) counts gives all quartiles.
     """
-    out = None
-    for c in columns:
-        v = F.col(c).cast("double")
-        moments = df.agg(
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("stddev"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        )
-        counts = value_counts(df.select(v.alias("_v")), [], "_v")
-        quart = interpolated_quantiles(counts, [], "_v", [0.25, 0.5, 0.75]).select(
-            F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
-        )
-        row = _side_by_side(moments, quart).select(
-            F.lit(table_name).alias("table_name"),
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    figures = [
+        F.struct(
             F.lit(c).alias("column_name"),
-            F.col("count").cast("bigint").alias("count"),
-            "mean",
-            "stddev",
-            "min",
-            "p25",
-            "p50",
-            "p75",
-            "max",
+            F.count(c).alias("count"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("stddev"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
         )
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def _side_by_side(one_row_a: DataFrame, one_row_b: DataFrame) -> DataFrame:
-    """Join two one-row frames into one row (a join on a constant key)."""
-    a = one_row_a.withColumn("_one", F.lit(1))
-    b = one_row_b.withColumn("_one", F.lit(1))
-    return a.join(b, "_one", "left").drop("_one")
+        for c in columns
+    ]
+    moments = numbers.agg(F.array(*figures).alias("_figures")).select(F.inline("_figures"))
+    ranked = ranked_counts(column_values(numbers, columns), ["column_name"], "value")
+    quartiles = interpolated_quantiles(ranked, ["column_name"], "value", [0.25, 0.5, 0.75])
+    return moments.join(quartiles, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "count",
+        "mean",
+        "stddev",
+        "min",
+        F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"),
+        "max",
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.functions.casts import lenient_double
+from martlane.operators.frames import drop_incomplete
 from martlane.operators.ranking import top_k
 from martlane.operators.stats import box_stats, correlation_matrix, describe_numeric
 from martlane.plans.staging import stage_order_items, stage_order_payments, stage_order_reviews, stage_orders
@@ -48,11 +49,36 @@ def item_payment_correlations(frame: DataFrame) -> DataFrame:
     return correlation_matrix(numeric, ["price", "freight_value", "payment_value", "payment_installments"], listwise=True)
 
 
+CUSTOMER_FEATURES = [
+    "total_revenue",
+    "avg_items_per_order",
+    "pct_credit_card",
+    "pct_voucher",
+    "pct_debit_card",
+    "pct_boleto",
+    "pref_credit_over_debit",
+    "pref_credit_over_boleto",
+]
+
+
+def customer_feature_correlations(fact_customer: DataFrame) -> DataFrame:
+    """Pearson matrix of revenue, basket size and payment habits over customers without any missing value."""
+    return correlation_matrix(drop_incomplete(fact_customer), CUSTOMER_FEATURES, listwise=True)
+
+
 def sentiment_fact_correlations(fact: DataFrame) -> DataFrame:
     """Pairwise Pearson matrix of payment, freight and review score on the sentiment fact."""
     return correlation_matrix(fact, ["payment_value", "freight_value", "review_score"], listwise=False)
 
 
+def sentiment_box_stats(fact: DataFrame) -> DataFrame:
+    """Box-plot figures of review score and order freight per sentiment label."""
+    measures = [
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in ("review_score", "freight_value")
+    ]
+    return box_stats(fact.select("sentiment_label", F.inline(F.array(*measures))), ["measure", "sentiment_label"], "value")
+
+
 def freight_box_stats(fact: DataFrame) -> DataFrame:
     """Box-plot figures of order freight per review score."""
     rows = fact.where(F.col("review_score").isNotNull() & F.col("freight_value").isNotNull())

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlane.functions.casts import blank_to_null
+from martlane.operators.frames import column_value_counts, describe_text
+from martlane.operators.joins import repeated_keys
 from martlane.schemas import ENTITY_BY_NAME, LOAD_STAMP, RELATIONSHIPS, STAMPED_TABLES
 
 
@@ -122,6 +125,64 @@ def orphan_rows(tables: dict[str, DataFrame], child: str, column: str, parent: s
     return _child_values(tables[child], column).join(keys, F.col(column) == F.col("_p"), "left_anti")
 
 
+def guarded_lookup(
+    tables: dict[str, DataFrame], child: str, column: str, parent: str, parent_column: str
+) -> tuple[int, DataFrame | None]:
+    """The child rows with their parent's columns (as ``parent_<name>``), unless a parent key repeats.
+
+    Returns the number of repeated parent keys, and no rows when there are any:
+    the join would multiply child rows.  Blank and NULL keys match nothing.
+    """
+    keyed = _child_values(tables[parent], parent_column)
+    repeated = repeated_keys(keyed, parent_column)
+    if repeated:
+        return repeated, None
+    widened = keyed.select(*[F.col(c).alias(f"parent_{c}") for c in keyed.columns])
+    return 0, tables[child].join(widened, F.col(column) == F.col(f"parent_{parent_column}"), "left")
+
+
+# Columns that hold one of few codes.
+CODED_COLUMNS = {
+    "order_headers": ["order_status"],
+    "order_payments": ["payment_type", "payment_installments"],
+    "order_reviews": ["review_score"],
+    "customers": ["customer_state"],
+    "sellers": ["seller_state"],
+    "geolocation": ["geolocation_state"],
+    "products": ["product_category_name"],
+}
+
+
+def coded_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per distinct raw value of every coded column; NULL and '' are two values."""
+    return _union(
+        [
+            column_value_counts(tables[name], columns).select(F.lit(name).alias("table_name"), "*")
+            for name, columns in CODED_COLUMNS.items()
+        ]
+    )
+
+
+def text_column_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Filled and distinct values, the most frequent value and the range of every text column; '' is missing."""
+    parts = []
+    for name, df in tables.items():
+        texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        parts.append(
+            describe_text(df.select(*[blank_to_null(c).alias(c) for c in texts]), texts).select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                F.col("count").alias("filled"),
+                F.col("unique").alias("distinct_values"),
+                F.col("top").alias("top_value"),
+                F.col("freq").alias("top_count"),
+                F.col("least").alias("least_value"),
+                F.col("greatest").alias("greatest_value"),
+            )
+        )
+    return _union(parts)
+
+
 def _type_name(dtype) -> str:
     """Spark's type name; both timestamp kinds (with and without zone) read 'timestamp'."""
     name = dtype.simpleString()

@@ -76,8 +76,9 @@ def _apply_daily_batch(state_dir: str):
         pairs = rows.select("purchase_month", "purchase_date", "order_id").distinct()
         seen = _read_partitioned(spark, f"{state_dir}/pairs")
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).drop("batch_id")
-            # Equal months are implied by equal days; stating them lets the scan skip untouched months.
+            # The scan reads the folders of the batch's own months only.
+            months = [r[0] for r in rows.select("purchase_month").distinct().collect()]
+            earlier = seen.where((F.col("batch_id") < batch_id) & F.col("purchase_month").isin(months)).drop("batch_id")
             pairs = pairs.join(earlier, ["purchase_month", "purchase_date", "order_id"], "left_anti")
         pairs.write.mode("overwrite").partitionBy("purchase_month").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
 

@@ -142,3 +142,17 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         assert "_salt" in unforced._jdf.queryExecution().analyzed().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_quantiles_of_a_column_without_repeats_are_exact(spark):
+    import numpy as np
+
+    from martlane.operators.stats import interpolated_quantiles, ranked_counts
+
+    rnd = random.Random(5)
+    values = [rnd.uniform(-1e3, 1e3) for _ in range(5001)]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 7.0), ("b", None)], "g string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    got = {r["g"]: r for r in interpolated_quantiles(ranked_counts(df, ["g"], "v"), ["g"], "v", qs).collect()}
+    assert got["a"]["_q"] == pytest.approx(list(np.quantile(values, qs)))
+    assert (got["b"]["_rows"], got["b"]["_q"]) == (1, [7.0] * len(qs))

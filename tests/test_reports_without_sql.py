@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from landing_data import data_dir
-from martlane.jobs import star, validation
+from martlane.jobs import analysis, extended, ml, star, validation
 
 
 def test_sampled_correlation_is_close_to_the_full_coefficient(spark):
@@ -34,3 +34,58 @@ def test_validation_run_covers_forty_rules_and_ands_the_tables(spark, tmp_path):
     assert all(r["overall_success"] == overall for r in summary)
     history = validation.read_history(spark, str(tmp_path / "run" / "history"))
     assert history.count() == 40 and history.select("run_name").distinct().count() == 1
+
+
+def test_violations_add_up_to_the_unexpected_rows_of_failed_rules(spark, tmp_path):
+    root = data_dir("odd")
+    validation.mart_validation_run(spark, root, str(tmp_path / "run"))
+    history = validation.read_history(spark, str(tmp_path / "run" / "history")).collect()
+    per_row = {"row_count", "fresh", "payment_quantiles"}
+    expected = sum(r["unexpected_count"] for r in history if not r["success"] and r["rule"] not in per_row)
+    found = validation.mart_violations(spark, root).collect()
+    assert sum(r["bad_rows"] for r in found) == expected
+    keys = [(r["table_name"], r["rule"], r["column_name"], r["record_id"]) for r in found]
+    assert len(keys) == len(set(keys))
+
+
+def test_customer_features_correlate_as_in_pandas(spark):
+    root = data_dir("sf0.001")
+    fact = extended.fact_customer(spark, root).toPandas().dropna()
+    for r in analysis.customer_feature_correlations(spark, root).collect():
+        assert r["kept_rows"] == len(fact)
+        a, b = fact[r["col_a"]].astype(float), fact[r["col_b"]].astype(float)
+        if r["correlation"] is None:
+            assert a.nunique() < 2 or b.nunique() < 2
+        else:
+            assert abs(r["correlation"] - a.corr(b)) < 1e-9
+
+
+def test_customer_segments_are_tight_and_treat_equal_customers_alike(spark):
+    rows = ml.customer_segments(spark, data_dir("sf0.001")).toPandas()
+    values = rows[["recency", "frequency", "monetary"]].astype(float)
+    scaled = (values - values.mean()) / values.std(ddof=0).replace(0, 1)
+    means = scaled.groupby(rows["segment"]).mean()
+    assert sorted(means.index) == [1, 2, 3, 4, 5]
+    distance = ((scaled.to_numpy()[:, None, :] - means.to_numpy()[None]) ** 2).sum(axis=2)
+    own = distance[range(len(rows)), rows["segment"] - 1]
+    assert (own <= distance.min(axis=1) + 1e-9).mean() >= 0.95
+    assert own.sum() <= 0.5 * (scaled**2).to_numpy().sum()
+    assert (rows.groupby(["recency", "frequency", "monetary"])["segment"].nunique() == 1).all()
+
+
+def test_few_different_customers_are_segments_of_their_own(spark):
+    from martlane.plans.segments import customer_segments
+
+    rows = [("a", 1, 1, 5.0), ("b", 1, 1, 5.0), ("c", 9, 1, 5.0)]
+    df = spark.createDataFrame(rows, "customer_id string, recency bigint, frequency bigint, monetary double")
+    segment = {r["customer_id"]: r["segment"] for r in customer_segments(df).collect()}
+    assert segment["a"] == segment["b"] != segment["c"]
+
+
+def test_late_deliveries_are_told_apart_better_than_by_chance(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    metrics = ml.late_delivery_model(spark, data_dir("sf0.01"), str(tmp_path / "late")).collect()
+    found = {r["metric"]: r["metric_value"] for r in metrics}
+    assert set(found) == {"precision", "recall", "accuracy", "roc_auc"} and found["roc_auc"] >= 0.6
+    assert PipelineModel.load(str(tmp_path / "late" / "model")).stages
