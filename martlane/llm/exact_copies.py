@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlane.llm.frequent import join_totals
 from martlane.session import run_folder
 from martlane.sources.tables import materialize
 
@@ -121,7 +122,8 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     keyed = docs.select(F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("text_sha256"))
     keyed = materialize(keyed, run_folder(spark, "text_digests"))
     key = F.xxhash64("text_sha256")
-    bits = repeated_hash_filter(keyed.select(key.alias("h")), keyed.count())
+    rows = keyed.count()
+    bits = repeated_hash_filter(keyed.select(key.alias("h")), rows)
     asked = keyed.withColumn("maybe", maybe_repeated(spark, bits, key))
     moved = asked.where("maybe").drop("maybe")
     groups = moved.groupBy("text_sha256").agg(
@@ -129,7 +131,8 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     )
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     alone = asked.where(~F.col("maybe")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    return moved.join(groups, "text_sha256").select(*columns).unionByName(alone.select(*columns))
+    found = join_totals(moved, groups, "text_sha256", "group_size", rows)
+    return found.select(*columns).unionByName(alone.select(*columns))
 
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
