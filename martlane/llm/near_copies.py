@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.components import connected_components
+from martlane.llm.frequent import join_totals
 from martlane.llm.membership import build_filter, maybe_listed
 from martlane.llm.words import byte_runs, hash_words, mix, shingle_sets
 from martlane.session import run_folder
@@ -182,7 +183,8 @@ def near_copy_groups(
 
     measured = docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*")
     measured = materialize(measured, run_folder(spark, "shingle_sets"))
-    sets = measured.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    filled = measured.where("n_shingles > 0")
+    sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("documents"))
 
     # Every set of an index list is paired with the list's first set, its pivot.
     postings = docs.select("text").mapInArrow(index, "key long, set_key long")
@@ -208,7 +210,10 @@ def near_copy_groups(
     shingled = texts.mapInArrow(shingle, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
 
     # Families in tiles: chunk i against chunk j >= i.
-    counted = members.join(members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).alias("chunks")), "pivot")
+    totals = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("members"))
+    counted = join_totals(members, totals, "pivot", "members", members.count())
+    counted = counted.select("pivot", "set_key", F.ceil(F.col("members") / TILE_SETS).alias("chunks"))
+    counted = materialize(counted, run_folder(spark, "family_members"))
     chunk = F.pmod(F.xxhash64("set_key"), F.col("chunks"))
     dealt = counted.withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     dealt = dealt.select(
@@ -233,9 +238,9 @@ def near_copy_groups(
     edges = links.join(first.toDF("a", "x"), "a").join(first.toDF("b", "y"), "b")
     groups = connected_components(edges.select(F.col("x").alias("a"), F.col("y").alias("b")))
     named = sets.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component")
+        "set_key", "documents", F.coalesce("component", "first_id").alias("component_id")
     )
-    filled = measured.where("n_shingles > 0").join(named, "set_key")
-    result = filled.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+    named = materialize(named, run_folder(spark, "set_groups"))
+    result = join_totals(filled, named, "set_key", "documents", measured.count()).select("doc_id", "n_shingles", "component_id")
     empty = measured.where("n_shingles = 0")
     return result.unionByName(empty.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
