@@ -53,11 +53,6 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def fill_default(c: Column | str, value) -> Column:
-    """NULL becomes ``value``."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def recode(c: Column | str, mapping: dict) -> Column:
     """Replace listed values exactly; keep every other value, NULL included."""
     c = _col(c)

@@ -61,7 +61,9 @@ def customer_rfm_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_customer(spark: SparkSession, root: str) -> DataFrame:
-    return plan.fact_customer(_dim_customers(spark, root), _fact_with_cents(spark, root))
+    """One row per customer record, built from the written dimensions and order fact."""
+    out_dir = run_folder(spark, "fact_customer")
+    return plan.build_extended_marts(_raw(spark, root), lambda df, name: materialize(df, f"{out_dir}/{name}"))["fact_customer"]
 
 
 def freight_by_route(spark: SparkSession, root: str) -> DataFrame:

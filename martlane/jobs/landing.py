@@ -29,10 +29,15 @@ def orphan_references(spark: SparkSession, root: str, out_dir: str | None = None
     """Orphan counts per relationship; the orphan rows themselves are written under ``out_dir``."""
     tables = read_all(spark, root)
     out_dir = out_dir or run_folder(spark, "orphan_references")
-    for child, column, parent, parent_column in RELATIONSHIPS:
-        rows = plan.orphan_rows(tables, child, column, parent, parent_column)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/{child}__{column}")
-    return plan.orphan_references(tables)
+    values_dir = run_folder(spark, "orphan_values")
+
+    def find(child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+        orphans = plan.orphan_values(tables, child, column, parent, parent_column)
+        orphans = materialize(orphans, f"{values_dir}/{child}__{column}")
+        plan.orphan_rows(tables[child], column, orphans).write.mode("overwrite").parquet(f"{out_dir}/{child}__{column}")
+        return orphans
+
+    return plan.orphan_references(run_concurrently({r: (lambda r=r: find(*r)) for r in RELATIONSHIPS}))
 
 
 LOOKUPS = tuple(RELATIONSHIPS) + (

@@ -48,6 +48,18 @@ def stage_category_translation(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_category_translation(read_table(spark, root, "category_translation"))
 
 
+def stage_orders_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stage_orders_lenient(read_table(spark, root, "order_headers"))
+
+
+def stage_order_items_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stage_order_items_lenient(read_table(spark, root, "order_items"))
+
+
+def stage_order_payments_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stage_order_payments_lenient(read_table(spark, root, "order_payments"))
+
+
 TS = "strptime(nullif({c}, ''), '%Y-%m-%d %H:%M:%S')"
 
 STAGED_CUSTOMERS_SQL = """
@@ -83,6 +95,22 @@ SELECT order_id, CAST(nullif(payment_sequential, '') AS BIGINT) AS payment_seque
 FROM order_payments
 """
 
+LENIENT_ORDERS_SQL = STAGED_ORDERS_SQL.replace("strptime", "try_strptime")
+
+LENIENT_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id,
+       TRY_CAST(nullif(price, '') AS DECIMAL(27,9)) AS price,
+       TRY_CAST(nullif(freight_value, '') AS DECIMAL(27,9)) AS freight_value
+FROM order_items
+"""
+
+LENIENT_ORDER_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type,
+       TRY_CAST(nullif(payment_installments, '') AS BIGINT) AS payment_installments,
+       TRY_CAST(nullif(payment_value, '') AS DECIMAL(27,9)) AS payment_value
+FROM order_payments
+"""
+
 STAGED_ORDER_REVIEWS_SQL = f"""
 SELECT review_id, order_id, CAST(nullif(review_score, '') AS BIGINT) AS review_score,
        review_comment_title, review_comment_message,

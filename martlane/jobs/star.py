@@ -55,6 +55,10 @@ def customer_rfm_values(spark: SparkSession, root: str) -> DataFrame:
     return plan.customer_rfm_values(_fact(spark, root))
 
 
+def items_with_category(spark: SparkSession, root: str) -> DataFrame:
+    return plan.items_with_category(_fact(spark, root), _dim_products(spark, root))
+
+
 def top_categories_by_items(spark: SparkSession, root: str) -> DataFrame:
     return plan.top_categories_by_items(_fact(spark, root), _dim_products(spark, root))
 
@@ -150,6 +154,11 @@ SELECT customer_id, CAST(date_diff('day', MAX(order_date_key), (SELECT CAST(s AS
 FROM f GROUP BY customer_id
 """
 
+ITEMS_WITH_CATEGORY_SQL = f"""
+SELECT f.*, p.product_category_name, p.product_category_name_english
+FROM {_FACT} LEFT JOIN ({STAR_DIM_PRODUCTS_SQL}) p ON p.product_id = f.product_id
+"""
+
 TOP_CATEGORIES_BY_ITEMS_SQL = f"""
 WITH c AS (
   SELECT p.product_category_name_english, COUNT(f.order_item_id) AS item_count

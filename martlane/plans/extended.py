@@ -284,17 +284,16 @@ def dim_sellers(
             F.sum(late_flag("order_delivered_customer_date", "order_estimated_delivery_date")).alias("_late_rows"),
         )
     )
-    per_item = items.join(order_late, "order_id", "left")
-    late_measure = (
-        F.countDistinct(F.when(F.col("_late_rows") > 0, F.col("order_id")))
-        if late_orders
-        else F.sum("_late_rows")
-    )
-    sales = per_item.groupBy("seller_id").agg(
-        F.countDistinct("order_id").alias("num_orders"),
-        F.sum(to_cents("price") + to_cents("freight_value")).alias("_cents"),
+    # One row per seller and order, so that orders are counted without a distinct.
+    per_order = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum(to_cents("price") + to_cents("freight_value")).alias("_cents")
+    )
+    late_measure = F.count_if(F.col("_late_rows") > 0) if late_orders else F.sum(F.col("_late_rows") * F.col("_items"))
+    sales = per_order.join(order_late, "order_id", "left").groupBy("seller_id").agg(
+        F.count("order_id").alias("num_orders"),
+        F.sum("_cents").alias("_cents"),
         late_measure.alias("_late"),
-        F.countDistinct(F.when(F.col("_late_rows").isNotNull(), F.col("order_id"))).alias("_matched"),
+        F.count("_late_rows").alias("_matched"),
     )
     joined = listing.join(sales, "seller_id", "inner")
     return joined.select(

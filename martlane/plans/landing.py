@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlane.functions.casts import blank_to_null
 from martlane.operators.frames import column_value_counts, describe_text
 from martlane.operators.joins import repeated_keys
-from martlane.schemas import ENTITY_BY_NAME, LOAD_STAMP, RELATIONSHIPS, STAMPED_TABLES
+from martlane.schemas import ENTITY_BY_NAME, LOAD_STAMP, STAMPED_TABLES
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -89,20 +89,27 @@ def _child_values(child: DataFrame, column: str) -> DataFrame:
     return child.where(c.isNotNull() & (c != ""))
 
 
-def orphan_references(tables: dict[str, DataFrame], relationships=RELATIONSHIPS) -> DataFrame:
-    """Per relationship: child rows whose reference matches no parent row, and their distinct values.
+def orphan_values(tables: dict[str, DataFrame], child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+    """One relationship's references that match no parent row (``_v``), with their number of child rows (``_n``).
 
     The child side is first counted per value, so the anti join moves one row per
     distinct reference and a heavily referenced parent never skews it.
     """
+    per_value = _child_values(tables[child], column).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = tables[parent].select(F.col(parent_column).alias("_p"))
+    return per_value.join(keys, F.col("_v") == F.col("_p"), "left_anti")
+
+
+def orphan_rows(child: DataFrame, column: str, orphans: DataFrame) -> DataFrame:
+    """The child rows whose reference is among ``orphans`` (:func:`orphan_values`), for inspection."""
+    return child.join(orphans.select("_v"), F.col(column) == F.col("_v"), "left_semi")
+
+
+def orphan_references(orphans: dict[tuple[str, str, str, str], DataFrame]) -> DataFrame:
+    """Per relationship: child rows whose reference matches no parent row, and their distinct values."""
     parts = []
-    for child, column, parent, parent_column in relationships:
-        per_value = _child_values(tables[child], column).groupBy(F.col(column).alias("_v")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        keys = tables[parent].select(F.col(parent_column).alias("_p"))
-        orphans = per_value.join(keys, F.col("_v") == F.col("_p"), "left_anti")
-        stats = orphans.agg(
+    for (child, column, parent, parent_column), values in orphans.items():
+        stats = values.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
             F.count(F.lit(1)).alias("orphan_values"),
         )
@@ -119,12 +126,6 @@ def orphan_references(tables: dict[str, DataFrame], relationships=RELATIONSHIPS)
     return _union(parts)
 
 
-def orphan_rows(tables: dict[str, DataFrame], child: str, column: str, parent: str, parent_column: str) -> DataFrame:
-    """The orphan child rows of one relationship, for inspection."""
-    keys = tables[parent].select(F.col(parent_column).alias("_p"))
-    return _child_values(tables[child], column).join(keys, F.col(column) == F.col("_p"), "left_anti")
-
-
 def guarded_lookup(
     tables: dict[str, DataFrame], child: str, column: str, parent: str, parent_column: str
 ) -> tuple[int, DataFrame | None]:

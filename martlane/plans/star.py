@@ -141,7 +141,8 @@ def customer_rfm_values(fact: DataFrame) -> DataFrame:
 def items_with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Item fact rows with both category names of their product (left lookup; a repeated product fans out)."""
     lookup = dim_products.select("product_id", "product_category_name", "product_category_name_english")
-    return fact.join(lookup, "product_id", "left")
+    joined = fact.join(lookup, "product_id", "left")
+    return joined.select(*fact.columns, "product_category_name", "product_category_name_english")
 
 
 def top_categories_by_items(fact: DataFrame, dim_products: DataFrame, k: int = 20) -> DataFrame:

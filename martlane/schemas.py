@@ -138,11 +138,5 @@ STATE_CODES: tuple[str, ...] = (
     "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO",
 )
 
-# Payment types that the order payment dimension flags.
-FLAGGED_PAYMENT_TYPES: tuple[str, ...] = ("credit_card", "debit_card", "voucher", "boleto")
-
 # Sentiment labels in report order.
 SENTIMENT_LABELS: tuple[str, ...] = ("positive", "neutral", "negative")
-
-# Text format of every raw timestamp.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -15,11 +15,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the Parquet table at ``path`` (created when absent)."""
-    df.write.mode("append").parquet(path)
-
-
 def as_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view named ``name`` (replacing any earlier one) and return it."""
     df.createOrReplaceTempView(name)
