@@ -6,9 +6,7 @@ the few k-mers with the least values are picked, put back into the order in whic
 has them, and hashed as a tuple.  Two texts agree on a tuple only if they share the k-mers
 *and* their order, which moved or rewritten parts break.
 
-So that long texts cost little more than one pass, all functions draw from the same
-pre-selection: the k-mers with the least values of one first hash, at least
-``CANDIDATES`` of them if the text is long enough.
+Every function chooses among all k-mers of the text, however long it is.
 
 Defined results for odd input: a null text counts as empty; a text shorter than k has itself
 as its one k-mer; equal texts have equal fingerprints and likeness 1.
@@ -26,7 +24,8 @@ from martlane.llm.words import mix
 K = 6
 FUNCTIONS = 64
 PICKED = 2
-CANDIDATES = 256
+# K-mers whose values are held at once, for all functions.
+SLICE = 4096
 # Hexadecimal digits of each tuple's hash in a fingerprint.
 DIGITS = 4
 
@@ -56,21 +55,31 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _least(numbered: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each function, the places of the ``PICKED`` k-mers with the least values, in text order."""
+    points = numbered.astype(np.uint32)
+    factors, shifts = (seeds.astype(np.uint32) | np.uint32(1))[:, None], (seeds >> np.uint64(32)).astype(np.uint32)[:, None]
+    rows, values, places = np.arange(len(seeds)), [], []
+    for begin in range(0, len(points), SLICE):
+        own = points[None, begin : begin + SLICE] * factors
+        own += shifts
+        for _ in range(min(PICKED, own.shape[1])):
+            at = own.argmin(axis=1)
+            values.append(own[rows, at].astype(np.uint64))
+            places.append(at + begin)
+            own[rows, at] = np.iinfo(np.uint32).max
+    # The least of all are among the least of the slices.
+    order = np.argsort(np.stack(values, axis=1), axis=1, kind="stable")[:, :PICKED]
+    return np.sort(np.take_along_axis(np.stack(places, axis=1), order, axis=1), axis=1)
+
+
 def sketch(text: str) -> np.ndarray:
     """The text's ``FUNCTIONS`` tuple hashes."""
     kmers = _text_kmers(text)
-    if len(kmers) > CANDIDATES:
-        limit = np.partition(kmers, CANDIDATES - 1)[CANDIDATES - 1]
-        kmers = kmers[kmers <= limit]
     numbered = mix(kmers ^ mix(_occurrences(kmers), 6), 7)
     seeds = mix(np.arange(FUNCTIONS), 8)
-    values = (numbered[None, :] ^ seeds[:, None]) * np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> np.uint64(32)
-    values *= np.uint64(0xD6E8FEB86659FD93)
-    picked = min(PICKED, len(numbered))
-    least = np.argpartition(values, picked - 1, axis=1)[:, :picked] if picked < len(numbered) else np.tile(np.arange(picked), (FUNCTIONS, 1))
     tuples = np.zeros(FUNCTIONS, np.uint64)
-    for column in np.sort(least, axis=1).T:
+    for column in _least(numbered, seeds).T:
         tuples = mix(tuples ^ numbered[column], 9)
     return mix(tuples ^ seeds, 10) >> np.uint64(64 - 4 * DIGITS)
 

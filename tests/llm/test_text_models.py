@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ def test_fingerprints_follow_order(spark, prose):
     assert 1 > edited > shuffled > other
 
 
+def test_fingerprints_cover_long_texts_with_repeated_passages(spark, prose):
+    repeated = [(prose(k + 200, 3) + " ") * 600 for k in range(12)]
+    pairs = [(r + prose(k, 1600), r + prose(k + 100, 1600)) for k, r in enumerate(repeated)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    found = [r[0] for r in rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    shares = []
+    for pair in pairs:
+        a, b = (Counter(t[k : k + 6] for k in range(len(t) - 5)) for t in pair)
+        shares.append(2 * (a & b).total() / (a.total() + b.total()))
+    assert all(abs(x - share) < 0.2 for x, share in zip(found, shares))
+    # Each estimate scatters; their mean must not.
+    assert abs(sum(found) - sum(shares)) / len(pairs) < 0.06
+
+
 def test_next_row_in_descending_order(spark):
     ids = random.Random(6).sample(range(10_000), 300)
     found = with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(5), ["text"])
