@@ -38,10 +38,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    groups = near_copies.near_copy_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of near copies: the one with the smallest id, a missing id ranking last.
+
+    Ids may repeat or be missing, so rows are told apart by their texts, which differ once exact copies are gone.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    row = F.struct(F.isnull("doc_id").alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_copies.near_copy_groups(keyed, doc_id="_row")
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,13 @@ def test_pipeline_keeps_clean_documents_once(spark, documents, prose, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert kept == {i for i, _ in clean} - {0} | {400}
+
+
+def test_near_copies_are_dropped_by_row(spark, documents, prose):
+    # Made-up rows whose ids repeat or are missing.
+    one, two, three = (prose(k, 80) for k in (1, 2, 3))
+    rows = [(1, one), (7, one + " more"), (7, two), (None, one + " again"), (None, three), (None, three + " more"), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()
+    found = {(r.doc_id, r.text) for r in kept}
+    assert len(kept) == 4 and {(1, one), (7, two), (None, None)} < found
+    assert len(found & {(None, three), (None, three + " more")}) == 1
