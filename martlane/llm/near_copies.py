@@ -9,8 +9,9 @@ groups.  The join is exact but never compares most pairs:
   lists are kept per block, not per shingle, so a passage that thousands of documents share
   skips the lists: it hardly ever fills a whole block in two of them alone.
 * **Answers from a similar set.**  The sets of one index list are similar to the list's first
-  set.  A set's overlaps with all others are its predecessor's overlaps, corrected by the
-  shingles in which the two differ, which are few among near copies.
+  set.  They are ordered so that the most similar ones follow each other, and a set's overlaps
+  with all others are its predecessor's overlaps, corrected by the few shingles in which the
+  two differ.
 
 Large families of near copies are dealt out in tiles of bounded size, and a tile hands on
 only as many links as hold its groups together, never all pairs.
@@ -40,6 +41,8 @@ from martlane.sources.tables import materialize
 
 # Most sets on either side of a tile.
 TILE_SETS = 1024
+# Sets are ordered by so many of their least shingle hashes.
+ORDERING_SHINGLES = 8
 
 
 class SimilarityBlocks:
@@ -114,6 +117,12 @@ def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(hash_words(data, offsets), shingle_words)
 
 
+def similar_order(sets: list[np.ndarray], names: np.ndarray) -> np.ndarray:
+    """An order in which similar sets follow each other: by their least shingle hashes, then by name."""
+    least = np.array([np.resize(s, ORDERING_SHINGLES) for s in sets], np.uint64).reshape(-1, ORDERING_SHINGLES)
+    return np.lexsort((names, *least.T[::-1]))
+
+
 def linked_sets(sizes: np.ndarray, sets: list[np.ndarray], mine: np.ndarray, yours: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that hold together the groups among ``mine`` x ``yours`` (positions in ``sets``).
 
@@ -216,10 +225,10 @@ def near_copy_groups(
     )
 
     def link(tile: pa.Table) -> pa.Table:
-        order = np.argsort(tile["set_key"].to_numpy())
-        tile = tile.take(pa.array(order))
         own = [np.asarray(s.values).view(np.uint64) for s in tile["shingles"].combine_chunks()] if len(tile) else []
-        chunk, names = tile["chunk"].to_numpy(), tile["set_key"].to_numpy()
+        order = similar_order(own, tile["set_key"].to_numpy())
+        own = [own[k] for k in order]
+        chunk, names = tile["chunk"].to_numpy()[order], tile["set_key"].to_numpy()[order]
         sizes = np.array([len(s) for s in own], np.int64)
         mine, yours = np.flatnonzero(chunk == tile["i"][0].as_py()), np.flatnonzero(chunk == tile["j"][0].as_py())
         links = linked_sets(sizes, own, mine, yours, percent) if len(mine) and len(yours) else []

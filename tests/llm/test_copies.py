@@ -6,10 +6,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from martlane.llm.exact_copies import drop_copies, mark_copies
-from martlane.llm.near_copies import near_copy_groups
+from martlane.llm.near_copies import near_copy_groups, similar_order
 
 
 def lowered(text):
@@ -66,3 +67,15 @@ def test_near_copy_groups_equal_brute_force(documents, odd_rows, prose, size, pe
                 group[max(root(i), root(j))] = min(root(i), root(j))
     got = near_copy_groups(documents(rows), size, percent).collect()
     assert sorted(map(tuple, got)) == sorted((i, len(s), root(i)) for i, s in sets)
+
+
+def test_similar_sets_follow_each_other():
+    rng = np.random.default_rng(3)
+    bases = [rng.integers(0, 2**63, 400).astype(np.uint64) for _ in range(5)]
+    sets = [np.sort(bases[k % 5][rng.random(400) > 0.01]) for k in range(100)]
+    order = similar_order(sets, rng.permutation(100))
+
+    def differing(places):
+        return sum(len(np.setxor1d(sets[a], sets[b])) for a, b in zip(places, places[1:]))
+
+    assert differing(order) < differing(range(100)) / 10
