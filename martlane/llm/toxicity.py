@@ -64,23 +64,24 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     A run is maximal if no run inside it or around it has a higher total; the runs returned
     are disjoint and cover every positive number.
     """
-    found: list[tuple[int, int, float, float]] = []  # begin, end, sum before, sum at end
+    # Begin, end, sum before, sum at end, and the place of the nearest earlier run with a lower sum before.
+    found: list[tuple[int, int, float, float, int]] = []
     before = 0.0
     for k, score in enumerate(scores):
         after = before + score
         if score > 0:
-            begin, end, low, high = k, k + 1, before, after
+            begin, end, low, high, j = k, k + 1, before, after, len(found) - 1
             while True:
-                j = len(found) - 1
                 while j >= 0 and found[j][2] >= low:
-                    j -= 1
+                    j = found[j][4]
                 if j < 0 or found[j][3] >= high:
                     break
-                begin, low = found[j][0], found[j][2]
+                begin, _, low, _, earlier = found[j]
                 del found[j:]
-            found.append((begin, end, low, high))
+                j = earlier
+            found.append((begin, end, low, high, j))
         before = after
-    return [(begin, end, high - low) for begin, end, low, high in found]
+    return [(begin, end, high - low) for begin, end, low, high, _ in found]
 
 
 def word_scores(model: ToxicityModel, hashes: np.ndarray) -> np.ndarray:

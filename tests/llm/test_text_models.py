@@ -79,6 +79,22 @@ def test_segments_equal_their_definition():
         assert sorted(t for _, _, t in maximal_segments(scores)) == sorted(t for _, _, t in split(0, len(scores)))
 
 
+def test_segments_take_linear_time():
+    compared = []
+
+    class Counted(float):
+        def __radd__(self, other):
+            return Counted(float(other) + float(self))
+
+        def __ge__(self, other):
+            compared.append(1)
+            return float(self) >= float(other)
+
+    scores = [Counted(x) for x in [1, -2] * 1000]
+    assert len(maximal_segments(scores)) == 1000
+    assert len(compared) < 5 * len(scores)
+
+
 def test_toxic_passages(spark, documents, odd_rows, prose):
     # The insults are invented words.
     rows = [(prose(k, 80) + (" grobble snarfed you zark " if k % 4 == 0 else " ") + prose(k + 999, 40), int(k % 4 == 0)) for k in range(400)]
