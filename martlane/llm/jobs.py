@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import exact_copies, language, near_copies, order_minhash, packing, quality, toxicity, url_filter, word_tokens
+from martlane.llm import exact_copies, language, near_copies, order_minhash, packing, quality, sharding, toxicity, url_filter, word_tokens
 from martlane.llm.labelled import id_remainder, labelled_sample
 
 # Which addresses a crawl may keep: (host, path, verdict).
@@ -21,6 +21,7 @@ URL_LIST = [
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 1024
+SHARDS = 40
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -119,3 +120,11 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", language.TRAINING_DOCUMENTS, learned)
     found = language.language(spark, language.fit_languages(sample), F.col("text")).alias("l")
     return docs.select("doc_id", (~learned).alias("held_out"), found).select("doc_id", "held_out", "l.*")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in shards of nearly equal bytes, equal texts together."""
+    placed = sharding.shard_documents(read(spark, root, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
