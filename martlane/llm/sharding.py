@@ -116,8 +116,7 @@ def _joined(pieces: list[Piece], places: list[int]) -> list[tuple[int, int]]:
 
 def _doubtful(ends: list[int], pieces: list[Piece], shards: int, capacity: int) -> list[int]:
     """Places of the pieces that must be known more finely to be sure of the smallest capacity; none if it is ``capacity``."""
-    divisible = [k for k, p in enumerate(pieces) if not p.whole]
-    if heavy := [k for k in divisible if pieces[k].size * shards > ends[-1]]:
+    if heavy := [k for k, p in enumerate(pieces) if not p.whole and p.size * shards > ends[-1]]:
         return heavy
     least = smallest_capacity(ends, pieces, shards, divide=True)
     if least == capacity:
@@ -127,7 +126,8 @@ def _doubtful(ends: list[int], pieces: list[Piece], shards: int, capacity: int)
     near: set[int] = set()
     for a, b in zip(early, late):
         near.update(range(max(bisect_right(ends, a) - 1, 0), bisect_left(ends, b) + 1))
-    return [k for k in divisible if k in near]
+    near &= set(range(len(pieces)))
+    return [] if all(pieces[k].whole for k in near) else sorted(near)
 
 
 def balanced_runs(rows: DataFrame, shards: int) -> list[tuple[int, int]]:

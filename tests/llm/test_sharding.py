@@ -40,6 +40,16 @@ def test_capacity_is_the_smallest(spark, monkeypatch, pieces, shards):
     assert set(totals) == set(range(shards))
 
 
+def test_search_reads_few_ranges(spark, monkeypatch):
+    """Single groups lie between the larger pieces; they must not tear the ranges apart that are read again."""
+    asked, read = [], sharding._read_pieces
+    monkeypatch.setattr(sharding, "_read_pieces", lambda rows, ranges, n: asked.append(len(ranges)) or read(rows, ranges, n))
+    rng = random.Random(5)
+    rows = spark.createDataFrame([(rng.getrandbits(63), rng.randint(16, 900)) for _ in range(60_000)], "key long, size long")
+    balanced_runs(rows, 40)
+    assert len(asked) > 1 and max(asked) <= 41
+
+
 def test_every_row_has_one_place(documents, odd_rows, prose):
     rows = odd_rows + [(100 + k, prose(k % 150, 20 + k % 90)) for k in range(400)] + [(900 + k, "copied text " * 9) for k in range(700)]
     got = shard_documents(documents(rows), 10).collect()
