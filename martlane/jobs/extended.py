@@ -98,6 +98,12 @@ STAGING_BUILDERS = {
 }
 
 
+def count_staged_rows(staged: DataFrame) -> int:
+    """Rows of a staging view, with every strict cast evaluated: a plain row count would skip them."""
+    values = [F.count(c).alias(f"_n{k}") for k, c in enumerate(staged.columns)]
+    return staged.agg(F.count(F.lit(1)).alias("row_count"), *values).first()["row_count"]
+
+
 def build_extended_project(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build all fifteen models, write the dimensions and facts, run the 53 tests.
 
@@ -106,10 +112,7 @@ def build_extended_project(spark: SparkSession, root: str, out_dir: str) -> tupl
     """
     sizes = []
     for name, (build, table) in STAGING_BUILDERS.items():
-        staged = build(read_table(spark, root, table))
-        # Counting each column's values evaluates every strict cast; a plain row count would skip them.
-        values = [F.count(c).alias(f"_n{k}") for k, c in enumerate(staged.columns)]
-        sizes.append((name, staged.agg(F.count(F.lit(1)).alias("row_count"), *values).first()["row_count"]))
+        sizes.append((name, count_staged_rows(build(read_table(spark, root, table)))))
     marts = plan.build_extended_marts(_raw(spark, root), lambda df, name: materialize(df, f"{out_dir}/{name}"))
     models = {
         "dim_orders": marts["dim_orders"].select(*plan.DIM_ORDERS_COLUMNS),

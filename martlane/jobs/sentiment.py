@@ -40,9 +40,13 @@ def order_sentiment_export(spark: SparkSession, root: str, out_dir: str | None =
 
     Reading the written files back proves the round trip and cuts the lineage.
     """
-    out_dir = out_dir or run_folder(spark, "order_sentiment_export")
-    write_csv(plan.export_view(sentiment_fact(spark, root)), out_dir)
-    return read_csv(spark, out_dir, EXPORT_SCHEMA)
+    return export_sentiment_fact(sentiment_fact(spark, root), out_dir or run_folder(spark, "order_sentiment_export"))
+
+
+def export_sentiment_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Write a sentiment fact as one headed CSV data set and return it as read back."""
+    write_csv(plan.export_view(fact), path)
+    return read_csv(fact.sparkSession, path, EXPORT_SCHEMA)
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
