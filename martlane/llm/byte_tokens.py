@@ -39,6 +39,7 @@ def read_vocabulary(path: str) -> str:
 def byte_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, kept by each Python worker."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     model = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -47,4 +48,20 @@ def byte_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
         bytes(letters[c] for c in token): k for token, k in model["model"]["vocab"].items() if token not in special
     }
     encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), np.uint32)
+
+    @lru_cache(maxsize=1)
+    def patient_encoder() -> Tokenizer:
+        slow = Tokenizer.from_str(vocabulary)
+        slow.no_truncation()
+        slow.no_padding()
+        return slow
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:
+            # About a million white-space characters in a row are too many for the split pattern.
+            ids = patient_encoder().encode(text, add_special_tokens=False).ids
+        return np.array(ids, np.uint32)
+
+    return encode

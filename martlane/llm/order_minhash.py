@@ -116,16 +116,19 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> Da
 
     The row with the smallest id is followed by the one with the largest.  Ids are cut into
     ranges at values that occur, and each range also receives the first row of the range
-    below, so no task sees more than its range.  Rows without an id come last; rows with the same id
-    follow each other in any order.
+    below, so no task sees more than its range.  Rows without an id come last, spread over ranges of their own;
+    rows with the same id follow each other in any order.  Existing columns of the new names are replaced, and an
+    empty table stays empty.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.col(doc_id), F.lit(-(2**63)))
+    key = F.coalesce(F.col(doc_id), F.lit(-(2**63)) + F.pmod(F.xxhash64(*columns), F.lit(2**53)))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges + 1)]
-    tops = docs.agg(F.percentile_approx(key, shares, 100 * ranges).alias("tops"), F.max(key).alias("top")).first()
-    # The largest id of each range, ascending: distinct values that occur, the last one the largest of all.
-    tops = sorted({*(tops.tops or []), tops.top} - {None})
+    near = docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()[0] or []
+    # Quantiles are computed in doubles, which large ids don't fit: each gives way to the largest id up to it.
+    real = docs.agg(F.max(key), *[F.max(F.when(key <= t, key)) for t in sorted(set(near))]).first()
+    # The largest id of each range, ascending: the last one is the largest of all.
+    tops = sorted(set(real) - {None})
     if not tops:
         return docs.withColumns({f"next_{c}": F.col(c) for c in columns})
     cuts = F.array(*[F.lit(t) for t in tops])

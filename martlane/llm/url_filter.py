@@ -10,7 +10,7 @@ removes those that passed by mistake.
 
 Defined results for odd input: a null address or one without ``://`` has an empty host and
 path, which no entry fits; of equal entries with different verdicts, "block" holds; an empty
-list or table is fine; repeated addresses are judged once.
+list or table is fine; repeated addresses are judged once; a column named _decided is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.membership import build_filter, maybe_listed
+from martlane.session import run_folder
+from martlane.sources.tables import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -40,31 +42,32 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url: str = "url", default:
     ``entries`` has host, path (from its slash on, or empty) and verdict ("allow" or "block").
     ``rule`` is the deciding entry as host and path; addresses that no entry fits have no rule and get ``default``.
     """
+    spark = pages.sparkSession
     listed = entries.groupBy(F.concat("host", "path").alias("rule")).agg(F.max("verdict").alias("verdict"))
-    # The forms to look up: how many host labels and path characters entries have.
-    labels = F.size(F.split("host", "\\.")).alias("labels")
-    shapes = entries.groupBy(labels, F.length("path").alias("characters")).count().collect()
+    # The forms to look up: how many host labels and how many path characters entries have.
+    labels = F.size(F.split("host", "\\."))
+    shapes = entries.agg(F.collect_set(labels).alias("labels"), F.collect_set(F.length("path")).alias("characters"), F.count(F.lit(1)).alias("n")).first()
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-    if not shapes:
+    if not shapes.n:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
 
-    n_labels = F.size(F.split("host", "\\."))
-    forms = [
-        F.when(
-            (n_labels >= s.labels) & (F.length("path") >= s.characters),
-            F.concat(F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.characters)),
-        )
-        for s in shapes
-    ]
-    asked = pages.select("host", "path").distinct().withColumn("form", F.explode(F.array_compact(F.array(*forms))))
-    passed = maybe_listed(asked, F.col("form"), build_filter(listed, "rule", sum(s["count"] for s in shapes)))
+    hosts = [F.when(labels >= n, F.substring_index("host", ".", -n)) for n in sorted(shapes.labels)]
+    lengths = F.filter(F.lit(sorted(shapes.characters)), lambda n: n <= F.length("path"))
+    paths = F.transform(lengths, lambda n: F.substring("path", F.lit(1), n))
+    addresses = pages.select("host", "path").where("host <> ''").distinct()
+    begun = addresses.withColumn("begin", F.explode(F.array_compact(F.array(*hosts))))
+    asked = begun.withColumn("end", F.explode(paths)).withColumn("form", F.concat("begin", "end"))
+    passed = maybe_listed(asked, F.col("form"), build_filter(listed, "rule", shapes.n))
     decided = (
         passed.join(listed, F.col("form") == F.col("rule"))
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("entry"))
+        .agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("_decided"))
     )
+    # As a written table, the decided addresses are broadcast if they are few; if not, Spark can split the pages
+    # of one frequent address.
+    decided = materialize(decided, run_folder(spark, "decided_addresses"))
     return (
         pages.join(decided, ["host", "path"], "left")
-        .withColumns({"rule": F.col("entry.rule"), "verdict": F.coalesce("entry.verdict", F.lit(default))})
-        .drop("entry")
+        .withColumns({"rule": F.col("_decided.rule"), "verdict": F.coalesce("_decided.verdict", F.lit(default))})
+        .drop("_decided")
     )

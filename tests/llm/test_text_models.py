@@ -29,6 +29,16 @@ def test_urls_equal_a_plain_reading_of_the_list(spark):
     assert {r.verdict for r in judge_urls(pages, spark.createDataFrame([], "host string, path string, verdict string")).collect()} == {"allow"}
 
 
+def test_long_url_lists_and_clashing_columns(spark):
+    """Two thousand path lengths make one expression, and the pages' own columns survive."""
+    entries = [("a.org", "/" + "x" * k, "block") for k in range(0, 4000, 2)]
+    pages = [("http://a.org/" + "x" * k, k, "mine", "own") for k in (0, 3, 3998, 5000)] + [("no host", -1, "mine", "own")] * 50
+    pages = spark.createDataFrame(pages, "url string, page_id long, entry string, form string")
+    found = judge_urls(pages, spark.createDataFrame(entries, "host string, path string, verdict string")).collect()
+    assert len(found) == 54 and {(r.entry, r.form) for r in found} == {("mine", "own")}
+    assert {r.page_id: r.rule and len(r.rule) - 6 for r in found} == {0: 0, 3: 2, 3998: 3998, 5000: 3998, -1: None}
+
+
 def test_fingerprints_follow_order(spark, prose):
     text = prose(1, 400)
     words = text.split()
@@ -63,6 +73,20 @@ def test_next_row_in_descending_order(spark):
     assert with_next(found.limit(0).select("doc_id", "text"), ["text"]).count() == 0
 
 
+def test_next_row_of_large_and_missing_ids(spark):
+    rng = random.Random(8)
+    ids = sorted({rng.randint(2**53, 2**63 - 1) for _ in range(200)} | {2**63 - 1 - k for k in range(50)} | {-5, 0}, reverse=True)
+    rows = [(i, str(i)) for i in ids] + [(None, f"none {k}") for k in range(100)]
+    rng.shuffle(rows)
+    found = {r.text: r.next_text for r in with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), ["text"]).collect()}
+    assert [found[str(i)] for i in ids[:-1]] == [str(i) for i in ids[1:]]
+    # Following the circle from the largest id meets every row once, those without an id last.
+    circle = [str(ids[0])]
+    while (after := found[circle[-1]]) != circle[0]:
+        circle.append(after)
+    assert len(circle) == len(rows) and all(t.startswith("none") for t in circle[len(ids) :])
+
+
 def test_segments_equal_their_definition():
     rng = random.Random(7)
     for _ in range(300):

@@ -110,6 +110,7 @@ def test_a_repeated_batch_counts_once(spark, documents, tmp_path):
         {"source": F.lit(None).cast("string"), "tokenizer": F.lit("v1"), "n_tokens": count_tokens(spark, F.col("text"), path), "sign": F.lit(1)}
     )
     totals = TokenTotals(spark, f"{tmp_path}/totals")
+    assert totals.read().count() == 0
     totals.commit("first/1", docs)
     assert [tuple(r) for r in totals.read().collect()] == [(None, "en", "v1", 3, 3)]
     gone = docs.where("doc_id = 3").withColumn("sign", F.lit(-1))
@@ -120,6 +121,53 @@ def test_a_repeated_batch_counts_once(spark, documents, tmp_path):
     assert totals.read().count() == 1
 
 
+def test_a_broken_off_batch_is_never_seen(spark, tmp_path, monkeypatch):
+    changes = spark.createDataFrame([("web", "en", "v1", 5, 1), ("web", "en", "v1", 2, -1)], "source string, lang string, tokenizer string, n_tokens long, sign int")
+    totals = TokenTotals(spark, f"{tmp_path}/totals")
+    totals.commit("a", changes)
+    reading = totals.read()
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(totals, "_publish", stopped)
+        totals.commit("a", changes.limit(1))
+    assert totals.read().collect() == reading.collect()
+    # A reader that began before the batch was committed again still finds its files.
+    totals.commit("a", changes.where("sign = 1"))
+    assert [r.tokens for r in reading.collect()] == [3]
+    assert [tuple(r) for r in TokenTotals(spark, f"{tmp_path}/totals").read().collect()] == [("web", "en", "v1", 1, 5)]
+
+
+def test_totals_equal_a_recount(spark, tmp_path):
+    rng = random.Random(9)
+    totals, kept = TokenTotals(spark, f"{tmp_path}/totals"), {}
+    for batch in range(4):
+        changes = []
+        for _ in range(60):
+            i = rng.randint(0, 50)
+            if i in kept:
+                changes.append((*kept.pop(i), -1))
+            if rng.random() < 0.7:
+                kept[i] = (rng.choice(["web", None]), rng.choice(["en", "de"]), f"v{batch // 2}", rng.randint(0, 9))
+                changes.append((*kept[i], 1))
+        totals.commit(str(batch), spark.createDataFrame(changes, "source string, lang string, tokenizer string, n_tokens long, sign int"))
+    want = Counter(), Counter()
+    for *key, n in kept.values():
+        want[0][tuple(key)] += 1
+        want[1][tuple(key)] += n
+    assert {tuple(r)[:3]: (r.documents, r.tokens) for r in totals.read().collect()} == {k: (n, want[1][k]) for k, n in want[0].items()}
+
+
+def test_endless_white_space_is_encoded(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000]
+    library = Tokenizer.from_file(path)
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", count_tokens(spark, F.col("t"), path).alias("n")).collect()
+    assert {r.t: r.n for r in found} == {t: len(library.encode(t, add_special_tokens=False).ids) for t in texts}
+
+
 @pytest.mark.parametrize("text", ["", "plain"])
 def test_counting_whole_texts(spark, text):
     path = vocabulary("byte_bpe_50k.json")
