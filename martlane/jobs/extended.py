@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.operators.checks import run_tests
+from martlane.operators.refresh import RefreshedModel
 from martlane.plans import extended as plan
 from martlane.plans import routes, staging
+from martlane.schemas import LOAD_STAMP
 from martlane.session import run_folder
 from martlane.sources.landing import read_table
 from martlane.sources.tables import materialize
@@ -35,6 +37,28 @@ def dim_orders(spark: SparkSession, root: str) -> DataFrame:
     return plan.dim_orders(r["order_headers"], r["order_items"])
 
 
+def order_mart(spark: SparkSession, path: str) -> RefreshedModel:
+    """The stored order dimension at ``path``, kept current by loads of order and item rows."""
+    return RefreshedModel(spark, path, "order_id", lambda t: plan.dim_orders(t["order_headers"], t["order_items"]))
+
+
+def order_mart_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge one load per calendar month into the order mart; report what each added and changed."""
+    mart = order_mart(spark, out_dir or run_folder(spark, "order_mart"))
+    tables = {n: read_table(spark, root, n) for n in ("order_headers", "order_items")}
+    month = F.date_format(LOAD_STAMP, "yyyy-MM")
+    months = tables["order_headers"].select(month.alias("m")).union(tables["order_items"].select(month)).distinct()
+    for m in sorted(r.m for r in months.where("m IS NOT NULL").collect()):
+        mart.merge(m, {n: t.where(month == m) for n, t in tables.items()})
+    return mart.merges().select(
+        F.col("load").alias("load_month"),
+        F.col("new_keys").alias("new_orders"),
+        F.col("changed_keys").alias("changed_orders"),
+        F.col("total_keys").alias("total_orders"),
+        F.col("model_rows").alias("mart_rows"),
+    )
+
+
 def dim_order_payments(spark: SparkSession, root: str) -> DataFrame:
     return plan.dim_order_payments(read_table(spark, root, "order_payments"))
 
