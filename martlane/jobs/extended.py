@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martlane.operators.checks import run_tests
 from martlane.operators.refresh import RefreshedModel
 from martlane.plans import extended as plan
-from martlane.plans import routes, staging
+from martlane.plans import customer_counts, routes, staging
 from martlane.schemas import LOAD_STAMP
 from martlane.session import run_folder
 from martlane.sources.landing import read_table
@@ -37,9 +37,9 @@ def dim_orders(spark: SparkSession, root: str) -> DataFrame:
     return plan.dim_orders(r["order_headers"], r["order_items"])
 
 
-def order_mart(spark: SparkSession, path: str) -> RefreshedModel:
-    """The stored order dimension at ``path``, kept current by loads of order and item rows."""
-    return RefreshedModel(spark, path, "order_id", lambda t: plan.dim_orders(t["order_headers"], t["order_items"]))
+def order_mart(spark: SparkSession, path: str, buckets: int = 8) -> RefreshedModel:
+    """The stored order dimension at ``path``, kept current by loads of order and item rows; large marts need more buckets."""
+    return RefreshedModel(spark, path, "order_id", lambda t: plan.dim_orders(t["order_headers"], t["order_items"]), buckets)
 
 
 def order_mart_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -101,6 +101,15 @@ def revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
     return plan.revenue_by_location(_fact_with_cents(spark, root))
 
 
+def distinct_customers_by_period(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct customers by city, state and overall for every month, year and all time, from a stored summary."""
+    out_dir = out_dir or run_folder(spark, "customer_sets")
+    columns = ("order_purchase_timestamp", "customer_unique_id", *customer_counts.PLACES)
+    # Read for the persons' numbers and for the sets.
+    fact = materialize(_fact_with_cents(spark, root).select(*columns), f"{out_dir}/purchases")
+    return customer_counts.distinct_customers_by_period(materialize(customer_counts.customer_sets(fact), f"{out_dir}/sets"))
+
+
 def delivery_timeliness(spark: SparkSession, root: str) -> DataFrame:
     return plan.delivery_timeliness(_fact_with_cents(spark, root))
 
@@ -358,6 +367,17 @@ SELECT CASE GROUPING(customer_state, customer_city) WHEN 0 THEN 'city' WHEN 1 TH
 FROM fact_orders GROUP BY ROLLUP (customer_state, customer_city)
 """
 
+DISTINCT_CUSTOMERS_BY_PERIOD_SQL = f"""
+WITH {_FACT_ORDERS_CTE},
+p AS (SELECT customer_unique_id, customer_state, customer_city,
+             unnest([strftime(order_purchase_timestamp, '%Y-%m'), strftime(order_purchase_timestamp, '%Y'), 'all']) AS period
+      FROM fact_orders)
+SELECT period, CASE GROUPING(customer_state, customer_city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       customer_state, customer_city, COUNT(DISTINCT customer_unique_id) AS customers
+FROM p WHERE period IS NOT NULL
+GROUP BY GROUPING SETS ((period, customer_state, customer_city), (period, customer_state), (period))
+"""
+
 DELIVERY_TIMELINESS_SQL = f"""
 WITH {_FACT_ORDERS_CTE}
 SELECT COUNT(*) AS delivered_orders, COALESCE(SUM(late_delivery_flag), 0) AS late_orders,

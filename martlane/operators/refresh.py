@@ -40,8 +40,9 @@ class RefreshedModel:
         self._append(Row(version=0))
 
     def _append(self, merge: Row) -> None:
-        row = tuple(merge.asDict().get(c) for c in T.StructType.fromDDL(MERGES).names)
-        self.spark.createDataFrame([row], MERGES).coalesce(1).write.mode("append").parquet(f"{self.path}/merges")
+        known = merge.asDict()
+        row = [F.lit(known.get(c.name)).cast(c.dataType).alias(c.name) for c in T.StructType.fromDDL(MERGES)]
+        self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(f"{self.path}/merges")
 
     def merges(self) -> DataFrame:
         """One row per published merge: the load, and how many keys it added and changed and the model then had."""

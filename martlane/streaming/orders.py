@@ -12,16 +12,22 @@ folders named after its batch id: the (day, order) pairs not seen in earlier
 batches, and its greatest load stamp per day.  Re-running a batch after a
 failure rewrites the same folders with the same content, so the state is
 exactly-once.  The result is read from those folders at any time.
+
+``update_order_gaps`` keeps the days between each customer's successive orders.  Each
+micro-batch is merged into a stored model that builds only the customers it names again, from all
+their rows, so an order may arrive however late.  A batch that runs again after a failure
+replaces itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from martlane.functions.casts import lenient_timestamp
+from martlane.operators.refresh import RefreshedModel
 from martlane.schemas import LOAD_STAMP, ORDERS
 
 
@@ -110,3 +116,46 @@ def daily_orders(spark: SparkSession, state_dir: str) -> DataFrame:
         .agg(F.max("last_loaded_at").alias("last_loaded_at"))
     )
     return counts.join(maxes, "purchase_date").select("purchase_date", F.col("orders").cast("bigint"), "last_loaded_at")
+
+
+def order_gaps(orders_raw: DataFrame) -> DataFrame:
+    """Every order but a customer's first, with its predecessor and the calendar days between them.
+
+    An order is a (customer_id, order_id) pair and counts from its earliest purchase time.  Rows are ordered
+    within single days, and days among each other, so no task holds all orders of one customer.
+    """
+    bought = lenient_timestamp("order_purchase_timestamp")
+    orders = orders_raw.groupBy("customer_id", "order_id").agg(F.min(bought).alias("at")).where(F.col("at").isNotNull())
+    orders = orders.select("customer_id", F.to_date("at").alias("day"), F.struct("at", "order_id").alias("o"))
+    days = orders.groupBy("customer_id", "day").agg(F.max("o").alias("last"))
+    earlier = days.select("customer_id", "day", F.lag("last").over(Window.partitionBy("customer_id").orderBy("day")).alias("earlier"))
+    same_day = F.lag("o").over(Window.partitionBy("customer_id", "day").orderBy("o"))
+    found = orders.withColumn("same_day", same_day).join(earlier, ["customer_id", "day"])
+    previous = F.coalesce("same_day", "earlier")
+    return found.where(previous.isNotNull()).select(
+        "customer_id",
+        "o.order_id",
+        F.col("o.at").alias("order_purchase_timestamp"),
+        previous["order_id"].alias("previous_order_id"),
+        F.date_diff("day", F.to_date(previous["at"])).cast("bigint").alias("days_since_previous"),
+    )
+
+
+def order_gap_model(spark: SparkSession, state_dir: str, buckets: int = 8) -> RefreshedModel:
+    """The stored gaps at ``state_dir``; its ``read`` gives them as of the last applied batch."""
+    return RefreshedModel(spark, state_dir, "customer_id", lambda t: order_gaps(t["order_headers"]), buckets)
+
+
+def update_order_gaps(
+    spark: SparkSession, source_dir: str, state_dir: str, checkpoint_path: str, files_per_batch: int | None = None
+) -> None:
+    """Fold all newly arrived order files into the stored gaps, then stop."""
+    model = order_gap_model(spark, state_dir)
+    query = (
+        order_file_stream(spark, source_dir, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: model.merge(f"batch {batch_id}", {"order_headers": batch}))
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

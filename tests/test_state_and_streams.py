@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landing_data import data_dir
 from martlane.jobs.landing import order_state_table
+from martlane.plans.customer_counts import count_customers, customer_sets
 from martlane.plans.analysis import distinct_persons_by_state_approx, payment_quantiles_approx
 from martlane.plans.staging import stage_order_payments
 from martlane.schemas import ENTITIES
@@ -134,3 +135,29 @@ def test_approximate_quantiles_and_distinct_counts_meet_their_bounds(spark):
             assert approx[state] == true
         else:
             assert abs(approx[state] - true) <= 0.05 * true
+
+
+def test_order_gaps_in_any_arrival_order(spark, tmp_path):
+    """Newest orders first, over a restart, gives what all rows at once give."""
+    orders = _orders(spark)
+    want = stream.order_gaps(orders)
+    cut = orders.agg(F.percentile_approx("_loaded_at", 0.5)).first()[0]
+    late = (F.col("_loaded_at") > F.lit(cut)) | F.col("_loaded_at").isNull()
+    source, state, checkpoint = (str(tmp_path / n) for n in ("in", "state", "checkpoint"))
+    for part in (orders.where(late), orders.where(~late), orders.where(late).limit(50)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        stream.update_order_gaps(spark, source, state, checkpoint)
+    got = stream.order_gap_model(spark, state).read()
+    assert got.count() > 100 and _rows(got.select(want.columns)) == _rows(want)
+
+
+def test_customer_sets_answer_any_months_and_places(spark):
+    """Persons of a made-up set of months and states, counted from the summary and from the rows."""
+    rows = [(f"2018-{1 + k % 9:02d}-03 10:00:00", f"person {k * k % 700}" if k % 11 else None, "SPRJMG"[2 * (k % 3) :][:2], f"city {k % 17}") for k in range(3000)]
+    fact = spark.createDataFrame(rows, "t string, customer_unique_id string, customer_state string, customer_city string")
+    fact = fact.withColumn("order_purchase_timestamp", F.col("t").cast("timestamp_ntz")).repartition(5)
+    sets = customer_sets(fact)
+    wanted = sets.where("month IN ('2018-02', '2018-07') AND customer_state <> 'MG'")
+    assert count_customers(wanted, []).first()[0] == len({p for t, p, s, _ in rows if p and t[:7] in {"2018-02", "2018-07"} and s != "MG"})
+    by_city = {r[0]: r[1] for r in count_customers(wanted, ["customer_city"]).collect()}
+    assert by_city["city 3"] == len({p for t, p, s, c in rows if p and t[:7] in {"2018-02", "2018-07"} and s != "MG" and c == "city 3"})
