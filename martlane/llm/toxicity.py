@@ -38,9 +38,9 @@ TRAINING_DOCUMENTS = 30_000
 # Lengths in bytes of the word beginnings that back a word up.
 PREFIXES = (4, 5, 6)
 # Weight of the prior, in documents.
-PRIOR_DOCUMENTS = 8.0
+PRIOR_DOCUMENTS = 16.0
 # Log-odds under which a word counts as ordinary, and what an ordinary word costs.
-LEAST_LOG_ODDS = 1.5
+LEAST_LOG_ODDS = 2.0
 ORDINARY_COST = 0.25
 # A passage is significant if fewer than this many are expected by chance.
 MAX_EXPECTED = 0.05
