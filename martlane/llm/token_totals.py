@@ -53,7 +53,7 @@ class TokenTotals:
 
     def _publish(self, batch: str | None, folder: str | None) -> None:
         entry = self.spark.createDataFrame([(batch, folder, time.time_ns())], PUBLISHED)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
+        entry.coalesce(1).write.parquet(f"{self.path}/published/{uuid.uuid4().hex}")
 
     def commit(self, batch: str, changes: DataFrame) -> None:
         """Add a batch of ``changes``: source, lang, tokenizer, n_tokens and sign (+1 or -1)."""
@@ -67,7 +67,7 @@ class TokenTotals:
 
     def read(self) -> DataFrame:
         """Documents and tokens per source, language and tokenizer version; groups without documents are gone."""
-        published = self.spark.read.schema(PUBLISHED).parquet(f"{self.path}/published").where("batch IS NOT NULL")
+        published = self.spark.read.schema(PUBLISHED).parquet(f"{self.path}/published/*").where("batch IS NOT NULL")
         latest = published.groupBy("batch").agg(F.max_by("folder", "published_at").alias("folder")).collect()
         folders = [f"{self.path}/sums/{r.folder}" for r in latest]
         stored = self.spark.read.schema(SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], SCHEMA)
