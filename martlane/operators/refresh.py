@@ -42,11 +42,11 @@ class RefreshedModel:
     def _append(self, merge: Row) -> None:
         known = merge.asDict()
         row = [F.lit(known.get(c.name)).cast(c.dataType).alias(c.name) for c in T.StructType.fromDDL(MERGES)]
-        self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(f"{self.path}/merges")
+        self.spark.range(1, numPartitions=1).select(*row).write.parquet(f"{self.path}/merges/{uuid.uuid4().hex}")
 
     def merges(self) -> DataFrame:
         """One row per published merge: the load, and how many keys it added and changed and the model then had."""
-        return self.spark.read.schema(MERGES).parquet(f"{self.path}/merges").where("version > 0")
+        return self.spark.read.schema(MERGES).parquet(f"{self.path}/merges/*").where("version > 0")
 
     def _published(self) -> list[Row]:
         return sorted(self.merges().collect(), key=lambda m: m.version)
