@@ -121,7 +121,10 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> Da
     empty table stays empty.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.col(doc_id), F.lit(-(2**63)) + F.pmod(F.xxhash64(*columns), F.lit(2**53)))
+    key = F.col(doc_id)
+    # Only rows without an id need another column's value for their place.
+    if not docs.where(key.isNull()).isEmpty():
+        key = F.coalesce(key, F.lit(-(2**63)) + F.pmod(F.xxhash64(columns[0]), F.lit(2**53)))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges + 1)]
     near = docs.agg(F.percentile_approx(key, shares, 100 * ranges)).first()[0] or []
