@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.casts import from_cents, to_cents
+from martlane.plans import features
 from martlane.plans import loyalty as plan
 from martlane.plans.extended import build_extended_marts
 from martlane.schemas import LOAD_STAMP
@@ -43,6 +44,16 @@ def category_pairs(spark: SparkSession, root: str) -> DataFrame:
     return plan.category_pairs(*(read_table(spark, root, n) for n in ("order_items", "products", "category_translation")))
 
 
+def customer_features_by_month(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Features of every person at every month's end, written with one folder a month for training and scoring."""
+    path = f"{out_dir or run_folder(spark, 'customer_features')}/features"
+    names = ("order_headers", "order_items", "order_reviews", "customers")
+    found = features.customer_features_by_month(*(read_table(spark, root, n) for n in names))
+    # A month's rows meet, and adaptive execution cuts large months, so that each folder holds few files of a good size.
+    found.hint("rebalance", "month").write.partitionBy("month").mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
 def clean_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Landing tables without exact repeats, outdated order versions, and re-sent customers and sellers."""
     clean = {n: t.distinct() for n, t in tables.items()}
@@ -113,3 +124,29 @@ SELECT a.category AS category_a, b.category AS category_b, COUNT(*) AS orders_bo
 FROM c a JOIN c b ON a.order_id = b.order_id AND a.category < b.category
 JOIN e x ON x.category = a.category JOIN e y ON y.category = b.category GROUP BY 1, 2
 """
+
+CUSTOMER_FEATURES_BY_MONTH_SQL = f"""
+WITH {_CURRENT_ORDERS_CTE},
+v AS (SELECT order_id, SUM(CAST(price AS DECIMAL(18, 2)) + CAST(freight_value AS DECIMAL(18, 2))) AS value
+      FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+o AS (SELECT person, order_id, t, COALESCE(value, 0) AS value,
+             try_strptime(nullif(order_delivered_customer_date, ''), '%Y-%m-%d %H:%M:%S') AS delivered,
+             try_strptime(nullif(order_estimated_delivery_date, ''), '%Y-%m-%d %H:%M:%S') AS estimated
+      FROM purchases JOIN current_orders USING (order_id) LEFT JOIN v USING (order_id)),
+g AS (SELECT person, unnest(generate_series(date_trunc('month', MIN(t)), (SELECT date_trunc('month', MAX(t)) FROM o), INTERVAL 1 MONTH)) AS month
+      FROM o GROUP BY 1),
+e AS (SELECT person, month, month + INTERVAL 1 MONTH AS until FROM g),
+r AS (SELECT order_id, TRY_CAST(nullif(review_score, '') AS BIGINT) AS score,
+             try_strptime(nullif(review_answer_timestamp, ''), '%Y-%m-%d %H:%M:%S') AS answered
+      FROM (SELECT DISTINCT * FROM order_reviews)),
+a AS (SELECT e.person, month, AVG(score) AS avg_review_score
+      FROM e JOIN o ON o.person = e.person AND t < until JOIN r ON r.order_id = o.order_id AND answered < until GROUP BY 1, 2)
+SELECT e.person AS customer_unique_id, strftime(e.month, '%Y-%m') AS month, COUNT(*) FILTER (t < until) AS orders,
+       CAST(SUM(value) FILTER (t < until) AS DOUBLE) AS revenue,
+       date_diff('day', CAST(MAX(t) FILTER (t < until) AS DATE), CAST(until - INTERVAL 1 DAY AS DATE)) AS days_since_last_order,
+       COUNT(*) FILTER (t < until AND delivered < until AND delivered > estimated) AS late_orders,
+       ANY_VALUE(avg_review_score) AS avg_review_score,
+       CASE WHEN e.month < (SELECT MAX(month) FROM e)
+            THEN CAST(COALESCE(SUM(value) FILTER (t >= until AND t < until + INTERVAL 1 MONTH), 0) AS DOUBLE) END AS next_month_revenue
+FROM e JOIN o USING (person) LEFT JOIN a ON a.person = e.person AND a.month = e.month GROUP BY e.person, e.month, until
+"""
