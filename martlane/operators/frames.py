@@ -54,9 +54,9 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
-def date_range(df: DataFrame, column: str) -> DataFrame:
-    """Earliest and latest value of a date or timestamp column."""
-    return df.agg(F.min(column).alias("earliest"), F.max(column).alias("latest"))
+def date_range(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
+    """Earliest and latest value of a date or timestamp column, overall or per group."""
+    return df.groupBy(*by or []).agg(F.min(column).alias("earliest"), F.max(column).alias("latest"))
 
 
 def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
