@@ -1,15 +1,16 @@
 """A current-state table merged from append-only batches (latest load wins).
 
-The table keeps two data sets under its folder, each written as a new numbered
-version so that a failed merge never damages the previous one:
+Keys are dealt to buckets by hash.  The table keeps two data sets under its folder:
 
-* ``seen`` -- every distinct raw row ever merged (exact repeats once);
+* ``seen`` -- every distinct raw row ever merged (exact repeats once), by merge and bucket;
 * ``current`` -- per key, the winning row and the number of distinct rows seen.
 
-A merge only processes batch rows that are not yet in ``seen``.  Their winner
-per key is combined with the stored winner by the same ordering (a maximum), and
-their count is added to the stored count, so merging batches in any order, or
-merging a batch twice, gives the same table as merging everything at once.
+A merge only processes batch rows that are not yet in ``seen``, and reads and writes only
+the buckets of their keys, under a new version number.  A reader takes each bucket from the
+last committed version that holds it, so a failed merge never damages the table, and
+untouched buckets stay the files they were.  The winner per key is combined with the stored
+winner by the same ordering (a maximum), and the counts are added, so merging batches in any
+order, or merging a batch twice, gives the same table as merging everything at once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
@@ -28,49 +28,65 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> C
 class CurrentStateTable:
     """A keyed current-state table at ``path`` (a folder on shared storage)."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[Column]):
-        """``order`` ranks the rows of one key; the greatest wins (ties fall to the whole row)."""
+    def __init__(self, spark: SparkSession, path: str, key: str, order: list[Column], buckets: int = 32):
+        """``order`` ranks the rows of one key; the greatest wins (ties fall to the whole row).
+
+        ``buckets`` is fixed for the life of the table.  A bucket is the least that a merge
+        rewrites: a few hundred megabytes each suit large tables.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def latest_version(self) -> int:
-        """The newest committed version number, 0 when the table is empty."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            return 0
-        best = 0
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED"))
-            if name.startswith("v") and name[1:].isdigit() and committed:
-                best = max(best, int(name[1:]))
-        return best
-
-    def _read(self, version: int, part: str) -> DataFrame | None:
-        if version == 0:
-            return None
-        try:
-            return self.spark.read.parquet(f"{self._version_path(version)}/{part}")
-        except AnalysisException:
-            return None
+    def _children(self, path: str) -> list[str]:
+        """Names in a folder; none if it does not exist."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
-    def current(self) -> DataFrame | None:
-        return self._read(self.latest_version(), "current")
+    def _buckets(self, path: str) -> list[int]:
+        return sorted(int(name.removeprefix("bucket=")) for name in self._children(path) if name.startswith("bucket="))
 
-    def _seen(self, version: int) -> DataFrame | None:
-        """Distinct rows merged up to ``version`` (later, uncommitted folders are ignored)."""
+    def _versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        numbered = sorted(int(name[1:]) for name in self._children(self.path) if name.startswith("v") and name[1:].isdigit())
+        return [v for v in numbered if "_COMMITTED" in self._children(self._version_path(v))]
+
+    def latest_version(self) -> int:
+        """The newest committed version number, 0 when the table is empty."""
+        return max(self._versions(), default=0)
+
+    def bucket_folders(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows."""
+        folders = {}
+        for version in self._versions():
+            current = f"{self._version_path(version)}/current"
+            folders |= {b: f"{current}/bucket={b}" for b in self._buckets(current)}
+        return folders
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows, of the listed buckets or all; None while there are none."""
+        folders = [path for b, path in self.bucket_folders().items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _not_seen(self, batch: DataFrame, version: int) -> DataFrame:
+        """Distinct batch rows that no merge up to ``version`` had (later, uncommitted folders are ignored)."""
+        batch = batch.distinct()
         if version == 0:
-            return None
+            return batch
+        touched = [r[0] for r in batch.select(self.bucket).distinct().collect()]
         seen = self.spark.read.option("basePath", f"{self.path}/seen").parquet(f"{self.path}/seen")
-        return seen.where(F.col("merge_version") <= version).drop("merge_version")
+        seen = seen.where((F.col("merge_version") <= version) & F.col("bucket").isin(touched))
+        return batch.join(seen, _null_safe_equal(batch, seen, batch.columns), "left_anti")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        placed = rows.withColumn("bucket", self.bucket).repartition("bucket")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
     def _ranked(self, rows: DataFrame, columns: list[str], versions: Column) -> DataFrame:
         ranked = F.struct(
@@ -83,19 +99,15 @@ class CurrentStateTable:
         columns = batch.columns
         version = self.latest_version()
         nxt = version + 1
-        seen = self._seen(version)
-        current = self._read(version, "current")
-        distinct_batch = batch.distinct()
-        fresh = (
-            distinct_batch
-            if seen is None
-            else distinct_batch.join(seen, _null_safe_equal(distinct_batch, seen, columns), "left_anti")
-        )
         # New distinct rows are appended to ``seen`` and read back, so the anti join runs once.
         fresh_path = f"{self.path}/seen/merge_version={nxt}"
-        fresh.write.mode("overwrite").parquet(fresh_path)
-        fresh = self.spark.read.parquet(fresh_path)
-        parts = self._ranked(fresh, columns, F.lit(1))
+        self._write(self._not_seen(batch, version), fresh_path)
+        touched = self._buckets(fresh_path)
+        if not touched:
+            known = self.current()
+            return batch.limit(0).withColumn("versions", F.lit(0).cast("bigint")) if known is None else known
+        parts = self._ranked(self.spark.read.parquet(fresh_path), columns, F.lit(1))
+        current = self.current(touched)
         if current is not None:
             parts = self._ranked(current, columns, F.col("versions")).unionByName(parts)
         combined = parts.groupBy(self.key).agg(F.max("_best").alias("_best"), F.sum("versions").alias("versions"))
@@ -103,9 +115,9 @@ class CurrentStateTable:
             *[F.col("_best.row").getField(c).alias(c) for c in columns], F.col("versions").cast("bigint")
         )
         out = self._version_path(nxt)
-        new_current.write.mode("overwrite").parquet(f"{out}/current")
+        self._write(new_current, f"{out}/current")
         self._mark_committed(out)
-        return self.spark.read.parquet(f"{out}/current")
+        return self.current()
 
     def _mark_committed(self, version_path: str) -> None:
         """Create the empty marker file that makes a version visible to readers."""

@@ -39,6 +39,25 @@ def test_merge_by_day_in_any_order_equals_merge_all_and_is_idempotent(spark, tmp
     assert again.count() == orders.select("order_id").distinct().count()
 
 
+def test_small_batch_leaves_other_buckets_as_they_were(spark, tmp_path):
+    orders = _orders(spark)
+    table = order_state_table(spark, str(tmp_path / "state"))
+    assert table.merge(orders.limit(0)).isEmpty()
+    table.merge(orders)
+    before = table.bucket_folders()
+    # One order sent again with a later stamp and a made-up status.
+    changed = orders.orderBy("order_id").limit(1).withColumns({"order_status": F.lit("zz"), "_loaded_at": F.lit("2030-01-01").cast("timestamp")})
+    changed = changed.withColumn("_loaded_at", F.col("_loaded_at").cast(orders.schema["_loaded_at"].dataType))
+    after_rows = table.merge(changed)
+    after = table.bucket_folders()
+    assert len(before) > 1 and sum(after[b] != before[b] for b in after) == 1
+    assert [r.order_id for r in after_rows.where("order_status = 'zz'").collect()] == [changed.first().order_id]
+    assert _rows(after_rows) == _rows(order_state_table(spark, str(tmp_path / "once")).merge(orders.unionByName(changed)))
+    # Merged again, it changes nothing and writes no bucket.
+    table.merge(changed)
+    assert table.bucket_folders() == after
+
+
 def test_stream_restart_neither_loses_nor_repeats_rows(spark, tmp_path):
     orders = _orders(spark)
     src, land, ckpt, state, ckpt2 = (str(tmp_path / n) for n in ("in", "land", "ckpt", "state", "ckpt2"))
