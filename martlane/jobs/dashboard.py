@@ -63,6 +63,9 @@ def wide_fact(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LATEST_YEAR_OF_LARGEST_STATE = plan.DashboardFilter(year_min=2018, year_max=2018, states=("SP",))
+
+
 def item_wide_fact(spark: SparkSession, root: str) -> DataFrame:
     return wide_fact(spark, root).select(*plan.WIDE_COLUMNS)
 
@@ -74,6 +77,16 @@ def interactive_dashboard_filter(
     return plan.filtered_kpis(wide_fact(spark, root), flt)
 
 
+def stored_dashboard_slice(
+    spark: SparkSession, root: str, flt: plan.DashboardFilter = LATEST_YEAR_OF_LARGEST_STATE, out_dir: str | None = None
+) -> DataFrame:
+    """Headline KPIs of one year and state from the stored wide table, whose other slices are not read."""
+    path = f"{out_dir or run_folder(spark, 'dashboard_slices')}/items"
+    wide = wide_fact(spark, root)
+    plan.store_by_slice(wide, path)
+    return plan.filtered_kpis(plan.read_slices(spark, path, wide.schema), flt)
+
+
 def facet_defaults(spark: SparkSession, root: str) -> DataFrame:
     # Bounds, states and categories each read the table, so it is built once.
     return plan.facet_defaults(materialize(wide_fact(spark, root), run_folder(spark, "facet_defaults")))
@@ -212,6 +225,10 @@ SELECT (SELECT COUNT(*) FROM per) AS total_orders,
 WHERE (SELECT COUNT(*) FROM per) > 0
 """
 
+STORED_DASHBOARD_SLICE_SQL = INTERACTIVE_DASHBOARD_FILTER_SQL.replace(
+    _W, f"(SELECT * FROM {_W} WHERE order_year = 2018 AND customer_state = 'SP')"
+)
+
 FACET_DEFAULTS_SQL = f"""
 WITH w AS (SELECT * FROM {_W}),
 b AS (SELECT MIN(order_year) AS y0, MAX(order_year) AS y1, MIN(payment_value) AS p0, MAX(payment_value) AS p1 FROM w),

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlane.functions.casts import blank_to_null, from_cents, lenient_double, lenient_long, lenient_timestamp, to_cents
 from martlane.functions.labels import year_month
@@ -146,6 +147,19 @@ class DashboardFilter:
         return cond
 
 
+def store_by_slice(wide: DataFrame, path: str) -> None:
+    """Write the wide table with one folder per year and customer state, the restrictions that dashboards set most.
+
+    Adaptive execution cuts large slices into files of a good size and puts small ones together.
+    """
+    wide.hint("rebalance", "order_year", "customer_state").write.partitionBy("order_year", "customer_state").parquet(path)
+
+
+def read_slices(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table written by :func:`store_by_slice`; a restricted read opens only the folders it needs."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def filtered_kpis(wide: DataFrame, flt: DashboardFilter | None = None, each_order_once: bool = False) -> DataFrame:
     """Headline figures of the kept rows; zero rows when nothing is kept.
 
