@@ -76,16 +76,19 @@ class CurrentStateTable:
 
     def _not_seen(self, batch: DataFrame, version: int) -> DataFrame:
         """Distinct batch rows that no merge up to ``version`` had (later, uncommitted folders are ignored)."""
-        batch = batch.distinct()
         if version == 0:
-            return batch
+            return self._place(batch).distinct()
         touched = [r[0] for r in batch.select(self.bucket).distinct().collect()]
         seen = self.spark.read.option("basePath", f"{self.path}/seen").parquet(f"{self.path}/seen")
         seen = seen.where((F.col("merge_version") <= version) & F.col("bucket").isin(touched))
-        return batch.join(seen, _null_safe_equal(batch, seen, batch.columns), "left_anti")
+        batch = batch.distinct()
+        return self._place(batch.join(seen, _null_safe_equal(batch, seen, batch.columns), "left_anti"))
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by bucket; grouping them by bucket and more needs no further shuffle."""
+        return rows.withColumn("bucket", self.bucket).repartition("bucket")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        placed = rows.withColumn("bucket", self.bucket).repartition("bucket")
+    def _write(self, placed: DataFrame, path: str) -> None:
         placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
     def _ranked(self, rows: DataFrame, columns: list[str], versions: Column) -> DataFrame:
@@ -110,9 +113,9 @@ class CurrentStateTable:
         current = self.current(touched)
         if current is not None:
             parts = self._ranked(current, columns, F.col("versions")).unionByName(parts)
-        combined = parts.groupBy(self.key).agg(F.max("_best").alias("_best"), F.sum("versions").alias("versions"))
+        combined = self._place(parts).groupBy("bucket", self.key).agg(F.max("_best").alias("_best"), F.sum("versions").alias("versions"))
         new_current = combined.select(
-            *[F.col("_best.row").getField(c).alias(c) for c in columns], F.col("versions").cast("bigint")
+            *[F.col("_best.row").getField(c).alias(c) for c in columns], F.col("versions").cast("bigint"), "bucket"
         )
         out = self._version_path(nxt)
         self._write(new_current, f"{out}/current")
