@@ -10,16 +10,21 @@ Every merge writes fresh folders and is then published by one small record.  A m
 breaks off leaves nothing behind that a reader sees, and can be repeated.  Merging a load
 again replaces its former rows, so the order of the loads and repeated loads make no difference.
 
-    <path>/rows/part=<merge>/bucket=<n>     source rows of one load
-    <path>/model/part=<merge>/bucket=<n>    the model's rows in the buckets that the load touched
-    <path>/merges                           published merges
+Rows and model are tables bucketed by the key.  A load's rows are shuffled once, when they
+are stored; from then on stored rows, model and named keys meet bucket by bucket, without a
+shuffle or a sort of what was stored before.
+
+    <path>/rows/part=<merge>     source rows of one load, a file per bucket
+    <path>/model/part=<merge>    the model's rows in the buckets that the load touched
+    <path>/merges                published merges
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -54,59 +59,75 @@ class RefreshedModel:
     def _read(self, kind: str, schema: str, live: Column) -> DataFrame:
         return self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(f"{self.path}/{kind}").where(live)
 
-    def _stored(self, merges: list[Row], buckets: list[int] | None = None) -> DataFrame | None:
-        """The model's rows, each bucket from the last merge that touched it."""
+    def _live(self, merges: list[Row], buckets: list[int] | None = None) -> Column:
+        """Whether a stored row is the model's: each bucket counts as the last merge that touched it left it."""
         newest = {b: m.part for m in merges for b in m.buckets if buckets is None or b in buckets}
-        if not newest:
-            return None
         live = F.lit(False)
         for part in sorted(set(newest.values())):
             live |= (F.col("part") == part) & F.col("bucket").isin([b for b, p in newest.items() if p == part])
-        return self._read("model", merges[-1].model_schema, live)
+        return live
 
     def read(self) -> DataFrame:
         """The whole model as of the last merge; at least one load must have been merged."""
-        return self._stored(self._published()).drop("part", "bucket", "_rebuilt")
-
-    def _write(self, rows: DataFrame, kind: str, part: str) -> str:
-        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{kind}/part={part}")
-        return rows.withColumn("part", F.lit(part)).schema.json()
+        merges = self._published()
+        return self._read("model", merges[-1].model_schema, self._live(merges)).drop("part", "bucket", "_rebuilt")
+
+    def _bucket(self, key: str) -> Column:
+        """The bucket that Spark's bucketed tables give a key."""
+        return F.pmod(F.hash(key), F.lit(self.buckets)).alias("bucket")
+
+    @contextmanager
+    def _table(self, kind: str, key: str, schema: T.StructType, parts: list[str]) -> Iterator[str]:
+        """Name the stored rows of ``parts`` as a bucketed table for the time of one merge; its files outlast the name."""
+        name = f"refreshed_{kind}_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}, part STRING) USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (part) "
+            f"CLUSTERED BY (`{key}`) INTO {self.buckets} BUCKETS LOCATION '{self.path}/{kind}'"
+        )
+        try:
+            if parts:
+                self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION (part = '{p}')" for p in parts))
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def _stack(self, tables: dict[str, DataFrame]) -> DataFrame:
         """All source rows in one table: the key, its bucket, and a struct column per source, one of them filled."""
-        bucket, stacked = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket"), None
+        stacked = None
         for name, table in tables.items():
             own = {n: F.struct(*t.columns) if n == name else F.lit(None).cast(t.schema) for n, t in tables.items()}
-            rows = table.select(F.col(self.key).alias("_key"), bucket, *[c.alias(n) for n, c in own.items()])
+            rows = table.select(F.col(self.key).alias("_key"), self._bucket(self.key), *[c.alias(n) for n, c in own.items()])
             stacked = rows if stacked is None else stacked.unionByName(rows)
         return stacked
 
     def merge(self, load: str, tables: dict[str, DataFrame]) -> None:
         """Add the rows of one load, ``tables`` by source name; all loads have the same sources and columns."""
         done, part = self._published(), uuid.uuid4().hex
-        rows_schema = self._write(self._stack(tables), "rows", part)
         # The last merge of every load holds its rows; those of this load's former merge give way.
         rows_of = {m.load: m.part for m in done}
-        former = rows_of.pop(load, None)
-        named = self._read("rows", rows_schema, F.col("part").isin([p for p in (part, former) if p]))
-        touched = sorted(r.bucket for r in named.select("bucket").distinct().collect())
-        keys = named.select("_key").distinct()
-        live = F.col("part").isin([part, *rows_of.values()]) & F.col("bucket").isin(touched)
-        rows = self._read("rows", rows_schema, live).join(keys, "_key", "left_semi")
-        sources = {n: rows.where(F.col(n).isNotNull()).select(f"{n}.*") for n in tables}
-
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        rebuilt = self.build(sources).withColumns({"_rebuilt": F.lit(True), "bucket": bucket})
-        named_keys, before = keys.withColumnRenamed("_key", self.key), self._stored(done, touched)
-        model = rebuilt
-        if before is not None:
-            kept = before.drop("part").join(named_keys, self.key, "left_anti").withColumn("_rebuilt", F.lit(False))
-            model = rebuilt.unionByName(kept)
-        model_schema = self._write(model, "model", part)
-
-        after = self._read("model", model_schema, (F.col("part") == part) & F.col("_rebuilt"))
-        before = after.limit(0) if before is None else before.join(named_keys, self.key, "left_semi")
-        change = self._compare(before, after)
+        former = [p for p in [rows_of.pop(load, None)] if p]
+        new = self._stack(tables)
+        with self._table("rows", "_key", new.schema, [*rows_of.values(), *former]) as rows_table:
+            new.repartition(self.buckets, "_key").withColumn("part", F.lit(part)).write.insertInto(rows_table)
+            stored = self.spark.table(rows_table)
+            named = stored.where(F.col("part").isin([part, *former]))
+            touched = sorted(r.bucket for r in named.select("bucket").distinct().collect())
+            # The keys of one load are looked up by hash, so that stored rows are only read past them.
+            keys = named.select("_key").distinct().hint("shuffle_hash")
+            rows = stored.where(F.col("part").isin([part, *rows_of.values()]) & F.col("bucket").isin(touched)).join(keys, "_key", "left_semi")
+            sources = {}
+            for n, t in tables.items():
+                columns = [F.col("_key").alias(c) if c == self.key else F.col(f"{n}.{c}") for c in t.columns]
+                sources[n] = rows.where(F.col(n).isNotNull()).select(*columns)
+            rebuilt = self.build(sources).withColumns({"_rebuilt": F.lit(True), "bucket": self._bucket(self.key)})
+            named_keys = keys.withColumnRenamed("_key", self.key).hint("shuffle_hash")
+            with self._table("model", self.key, rebuilt.schema, sorted({m.part for m in done})) as model_table:
+                before = self.spark.table(model_table).where(self._live(done, touched)).drop("part")
+                kept = before.join(named_keys, self.key, "left_anti").withColumn("_rebuilt", F.lit(False)).select(*rebuilt.columns)
+                model = rebuilt.repartition(self.buckets, self.key).union(kept).withColumn("part", F.lit(part))
+                model.write.insertInto(model_table)
+                after = self.spark.table(model_table).where((F.col("part") == part) & F.col("_rebuilt"))
+                change = self._compare(before.join(named_keys, self.key, "left_semi"), after)
         last = done[-1] if done else Row(version=0, total_keys=0, model_rows=0)
         self._append(
             Row(
@@ -118,8 +139,8 @@ class RefreshedModel:
                 changed_keys=change.changed_keys,
                 total_keys=last.total_keys + change.new_keys - change.lost_keys,
                 model_rows=last.model_rows + change.more_rows,
-                rows_schema=rows_schema,
-                model_schema=model_schema,
+                rows_schema=new.schema.json(),
+                model_schema=after.schema.json(),
             )
         )
 

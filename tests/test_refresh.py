@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,21 @@ def test_untouched_buckets_keep_their_files(spark, scratch, loads):
     mart.merge("late", {n: t.where(F.col("order_id") == order) for n, t in loads["load 2"].items()})
     now = read_files(mart)
     assert len(files - now) == len(now - files) == 1
+
+
+def test_stored_rows_are_not_shuffled_by_a_later_load(spark, scratch, loads, monkeypatch):
+    mart, plans = order_mart(spark, scratch), []
+    first, second, _ = loads
+    mart.merge(first, loads[first])
+    build = mart.build
+
+    def watched(tables):
+        with redirect_stdout(io.StringIO()) as text:
+            tables["order_headers"].explain()
+        plans.append(text.getvalue())
+        return build(tables)
+
+    monkeypatch.setattr(mart, "build", watched)
+    mart.merge(second, loads[second])
+    assert "Scan parquet" in plans[0] and "Exchange" not in plans[0]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("refreshed_")]
