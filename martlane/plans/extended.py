@@ -2,15 +2,14 @@
 
 Design notes for large inputs:
 
-* Items are aggregated to (order, seller) and then to order before any join,
-  and the primary seller is an ``argmax`` aggregate, not a window, so every
-  step combines map-side.
+* Items are dealt by order once, then aggregated to (order, seller) and to order
+  before any join; the primary seller is an ``argmax`` aggregate, not a window.
 * Money is summed in whole cents: totals are exact and ties between sellers or
   customers are real ties, not rounding accidents.
-* Gaps between a customer's orders are computed from per-(customer, day) row
-  counts.  Rows on the same day give gaps of 0, so only consecutive *distinct*
-  days need a window, and a window group is bounded by the number of calendar
-  days however many orders one customer places.
+* Gaps between a customer's orders are computed from their row count and their
+  set of days.  Rows on the same day give gaps of 0, so only consecutive
+  *distinct* days matter, and a set is bounded by the number of calendar days
+  however many orders one customer places.
 * Every join has a pre-aggregated, one-row-per-key side; the remaining skew
   (one seller is primary for a large share of orders) is split by adaptive
   execution's skew-join handling.
@@ -18,14 +17,14 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.casts import from_cents, to_cents
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
 from martlane.operators.joins import salted_join
-from martlane.operators.ranking import exact_ntile
+from martlane.operators.ranking import ntile_from_starts, ntile_starts
 from martlane.session import run_concurrently, run_folder
 from martlane.sources.tables import materialize
 from martlane.plans.staging import (
@@ -86,7 +85,8 @@ DIM_CUSTOMERS_COLUMNS = (
 
 def order_item_rollup(items: DataFrame) -> DataFrame:
     """Per order over all its item rows: counts, cent totals, seller count and primary seller."""
-    per_seller = items.groupBy("order_id", "seller_id").agg(
+    # Dealt by order, so that both groupings and the join to the orders need this one shuffle.
+    per_seller = items.repartition("order_id").groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(to_cents("price") + to_cents("freight_value")).alias("_value_cents"),
         F.sum(to_cents("freight_value")).alias("_freight_cents"),
@@ -109,25 +109,22 @@ def dim_orders_with_cents(orders_raw: DataFrame, items_raw: DataFrame, pair_rows
 
     Its rows are the pairs (o, f) of order rows with equal ``order_id``: columns
     come from o and the late flag from f.  The pairs are produced without a
-    self-join: each o row is joined to its order's count of late and on-time f
-    rows and repeated that many times.  With ``pair_rows=False`` each order row
+    self-join: each o row gets its order's count of late and on-time f rows
+    and is repeated that many times.  With ``pair_rows=False`` each order row
     appears once, with its own late flag.
     """
     orders = stage_orders(orders_raw)
     rollup = order_item_rollup(stage_order_items(items_raw))
-    flags = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.sum(late_flag("order_delivered_customer_date", "order_estimated_delivery_date")).alias("_late"),
-    )
-    base = orders.join(rollup, "order_id", "left")
+    own = late_flag("order_delivered_customer_date", "order_estimated_delivery_date")
     if pair_rows:
+        # Rows without an order id equal none, so they form no pair.
+        same_order = Window.partitionBy("order_id")
+        versions = F.when(F.col("order_id").isNotNull(), F.count(F.lit(1)).over(same_order)).cast("int")
+        counted = orders.withColumns({"_versions": versions, "_late": F.sum(own).over(same_order)})
         # One output row per f row: positions 1.._late carry flag 1, the rest flag 0.
-        expanded = base.join(flags, "order_id", "left").withColumn(
-            "_f", F.explode(F.sequence(F.lit(1), F.col("_versions").cast("int")))
-        )
+        expanded = counted.join(rollup, "order_id", "left").withColumn("_f", F.explode(F.sequence(F.lit(1), F.col("_versions"))))
     else:
-        own = late_flag("order_delivered_customer_date", "order_estimated_delivery_date")
-        expanded = base.withColumn("_f", F.lit(1)).withColumn("_late", own)
+        expanded = orders.join(rollup, "order_id", "left").withColumns({"_f": F.lit(1), "_late": own})
     return expanded.select(
         "order_id",
         "customer_id",
@@ -175,66 +172,51 @@ def dim_order_payments(payments_raw: DataFrame) -> DataFrame:
     return dim_order_payments_with_cents(payments_raw).drop("_payment_cents")
 
 
-def customer_gap_stats(orders: DataFrame) -> DataFrame:
-    """Per customer: mean and population deviation of day gaps between consecutive order rows.
+def gap_stats(days: Column, rows: Column) -> dict[str, Column]:
+    """Mean and population deviation of the day gaps between ``rows`` rows on the distinct ``days``.
 
-    Rows are first counted per (customer, day).  With d_1 < ... < d_k the distinct
-    days and n the rows, the gaps are n - k zeros plus d_{i+1} - d_i, so their
-    sum is d_k - d_1 and only the k - 1 day differences need a window.  The
-    variance is formed from exact integer sums.
+    With d_1 < ... < d_k the days and n the rows, the gaps are n - k zeros plus
+    d_{i+1} - d_i.  The variance is formed from exact integer sums.
     """
-    per_day = (
-        orders.where(F.col("order_purchase_timestamp").isNotNull())
-        .groupBy("customer_id", F.to_date("order_purchase_timestamp").alias("_day"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    prev = F.lag("_day").over(Window.partitionBy("customer_id").orderBy("_day"))
-    diffs = per_day.withColumn("_diff", F.datediff(F.col("_day"), prev).cast("long"))
-    sums = diffs.groupBy("customer_id").agg(
-        (F.sum("_rows") - F.lit(1)).alias("_gaps"),
-        F.coalesce(F.sum("_diff"), F.lit(0)).alias("_s1"),
-        F.coalesce(F.sum(F.col("_diff") * F.col("_diff")), F.lit(0)).alias("_s2"),
-    )
-    n = F.col("_gaps").cast("decimal(38,0)")
-    s1 = F.col("_s1").cast("decimal(38,0)")
-    s2 = F.col("_s2").cast("decimal(38,0)")
-    var = ((n * s2 - s1 * s1).cast("double")) / (F.col("_gaps").cast("double") * F.col("_gaps").cast("double"))
-    return sums.select(
-        "customer_id",
-        F.when(F.col("_gaps") > 0, F.col("_s1") / F.col("_gaps")).alias("avg_days_between_orders"),
-        F.when(F.col("_gaps") > 0, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev_days_between_orders"),
-    )
+    day, gaps = F.sort_array(days), rows - F.lit(1)
+    steps = F.transform(F.sequence(F.lit(2), F.size(day)), lambda i: F.datediff(F.get(day, i - 1), F.get(day, i - 2)).cast("long"))
+    steps = F.when(F.size(day) > 1, steps).otherwise(F.array().cast("array<bigint>"))
+    n = gaps.cast("decimal(38,0)")
+    s1 = F.aggregate(steps, F.lit(0).cast("long"), lambda a, d: a + d)
+    s2 = F.aggregate(steps, F.lit(0).cast("long"), lambda a, d: a + d * d)
+    wide1, wide2 = s1.cast("decimal(38,0)"), s2.cast("decimal(38,0)")
+    var = (n * wide2 - wide1 * wide1).cast("double") / (gaps.cast("double") * gaps.cast("double"))
+    return {
+        "avg_days_between_orders": F.when(gaps > 0, s1 / gaps),
+        "stddev_days_between_orders": F.when(gaps > 0, F.sqrt(F.greatest(var, F.lit(0.0)))),
+    }
 
 
 def dim_customers_with_cents(customers_raw: DataFrame, orders_raw: DataFrame, items_raw: DataFrame) -> DataFrame:
     """One row per customers row with purchase span, gaps, lifetime value and recency."""
     customers = stage_customers(customers_raw)
     orders = stage_orders(orders_raw).select("order_id", "customer_id", "order_purchase_timestamp")
-    span = orders.groupBy("customer_id").agg(
-        F.min("order_purchase_timestamp").alias("first_purchase_timestamp"),
-        F.max("order_purchase_timestamp").alias("last_purchase_timestamp"),
-        F.count(F.lit(1)).alias("total_orders"),
-    )
-    gaps = customer_gap_stats(orders)
-    # order_total per (order, customer): the order's item cents times its matching order rows.
     item_cents = (
         stage_order_items(items_raw)
         .groupBy("order_id")
         .agg(F.sum(to_cents("price") + to_cents("freight_value")).alias("_item_cents"))
     )
-    order_rows = orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("_m"))
-    totals = (
-        order_rows.join(item_cents, "order_id", "inner")
-        .withColumn("_total", F.col("_item_cents") * F.col("_m"))
-        .groupBy("customer_id")
-        .agg(F.sum("_total").alias("_revenue_cents"), F.count("_total").alias("_orders_with_items"))
+    # Every order row adds its order's cents; an order counts once per customer, at the first of its rows.
+    same_order = Window.partitionBy("order_id", "customer_id").orderBy("order_purchase_timestamp")
+    worth = orders.join(item_cents, "order_id", "left").withColumn("_nth", F.row_number().over(same_order))
+    bought = F.col("order_purchase_timestamp")
+    totals = worth.groupBy("customer_id").agg(
+        F.min(bought).alias("first_purchase_timestamp"),
+        F.max(bought).alias("last_purchase_timestamp"),
+        F.count(F.lit(1)).alias("total_orders"),
+        # At most one entry per calendar day, however many orders one customer places.
+        F.collect_set(F.to_date(bought)).alias("_days"),
+        F.count(bought).alias("_dated"),
+        F.sum("_item_cents").alias("_revenue_cents"),
+        F.count_if((F.col("_nth") == 1) & F.col("_item_cents").isNotNull()).alias("_orders_with_items"),
     )
     latest_day = F.to_date(orders.agg(F.max("order_purchase_timestamp")).scalar())
-    out = (
-        customers.join(span, "customer_id", "left")
-        .join(gaps, "customer_id", "left")
-        .join(totals, "customer_id", "left")
-    )
+    out = customers.join(totals.withColumns(gap_stats(F.col("_days"), F.col("_dated"))).drop("_days"), "customer_id", "left")
     return out.select(
         "customer_id",
         "customer_unique_id",
@@ -284,8 +266,8 @@ def dim_sellers(
             F.sum(late_flag("order_delivered_customer_date", "order_estimated_delivery_date")).alias("_late_rows"),
         )
     )
-    # One row per seller and order, so that orders are counted without a distinct.
-    per_order = items.groupBy("seller_id", "order_id").agg(
+    # One row per seller and order, so that orders are counted without a distinct; dealt by order for the join.
+    per_order = items.repartition("order_id").groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum(to_cents("price") + to_cents("freight_value")).alias("_cents")
     )
     late_measure = F.count_if(F.col("_late_rows") > 0) if late_orders else F.sum(F.col("_late_rows") * F.col("_items"))
@@ -333,11 +315,10 @@ def fact_orders_from_dims(
     sellers = dim_sellers_df.select(
         F.col("seller_id").alias("primary_seller_id"), "seller_zip", "seller_city", "seller_state", "late_delivery_rate"
     )
-    # A seller that is primary for a large share of orders is spread over several tasks.
-    with_seller = salted_join(
-        dim_orders_c, sellers, ["primary_seller_id"], "left", key_source=dim_orders_c.select("primary_seller_id")
-    )
-    joined = with_seller.join(payments, "order_id", "left").join(customers, "customer_id", "left")
+    known = dim_orders_c.join(payments, "order_id", "left").join(customers, "customer_id", "left")
+    # A seller that is primary for a large share of orders is spread over several tasks.  Sellers are few and
+    # mostly broadcast, so they come last and are not carried through the other joins.
+    joined = salted_join(known, sellers, ["primary_seller_id"], "left", key_source=dim_orders_c.select("primary_seller_id"))
     return joined.select(*FACT_ORDERS_COLUMNS, "_value_cents", "_freight_cents", "_payment_cents")
 
 
@@ -437,37 +418,29 @@ def person_order_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-# Sort order of each bucket: 1 is best, ties broken by customer id.
+# What each bucket is sorted by, ascending with nulls first: 1 is best, ties broken by customer id.
 RFM_ORDERS = {
-    "r_bucket": ("days_since_last_purchase", lambda c: c.asc_nulls_first()),
-    "f_bucket": ("total_orders", lambda c: c.desc_nulls_last()),
-    "m_bucket": ("total_revenue", lambda c: c.desc_nulls_last()),
+    "r_bucket": ["days_since_last_purchase"],
+    "f_bucket": ["total_orders IS NULL", "-total_orders"],
+    "m_bucket": ["total_revenue IS NULL", "-total_revenue"],
 }
 
 
 def rfm_buckets(dim: DataFrame, n: int = 5) -> DataFrame:
     """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id.
 
-    The input is written once with a row number.  Each bucket is ranked on a
-    narrow projection (row number, customer id, one measure), the three rankings
-    run side by side, and their buckets are joined back on the row number.
+    The input is written once with a row number.  Only the first row of each
+    bucket is looked for, on a narrow projection and for the three measures side
+    by side; a row's bucket then follows from comparing it with these.
     """
     spark = dim.sparkSession
     base = materialize(dim.withColumn("_rfm_row", F.monotonically_increasing_id()), run_folder(spark, "rfm_input"))
-
-    def rank(bucket: str, measure: str, direction) -> DataFrame:
-        narrow = base.select("_rfm_row", "customer_id", measure)
-        order = [direction(F.col(measure)), F.col("customer_id").asc()]
-        ranked = exact_ntile(narrow, n, order, bucket).select("_rfm_row", bucket)
-        return materialize(ranked, run_folder(spark, "rfm_" + bucket))
-
-    buckets = run_concurrently(
-        {b: (lambda b=b, m=m, d=d: rank(b, m, d)) for b, (m, d) in RFM_ORDERS.items()}, max_workers=3
-    )
-    out = base
-    for b in RFM_ORDERS:
-        out = out.join(buckets[b], "_rfm_row")
-    return out.drop("_rfm_row")
+    keys = {
+        b: F.struct(*[F.expr(c).alias(f"k{i}") for i, c in enumerate([*order, "customer_id", "_rfm_row"])])
+        for b, order in RFM_ORDERS.items()
+    }
+    starts = run_concurrently({b: (lambda k=k: ntile_starts(base, n, k)) for b, k in keys.items()}, max_workers=3)
+    return base.withColumns({b: ntile_from_starts(starts[b], k) for b, k in keys.items()}).drop("_rfm_row")
 
 
 def customer_rfm_buckets(dim: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 import random
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +16,7 @@ from martlane.operators.checks import DataTest, run_tests
 from martlane.operators.ranking import exact_ntile
 from martlane.operators.sampling import seeded_sample
 from martlane.operators.stats import box_stats, correlation_matrix
+from martlane.plans.extended import rfm_buckets
 
 
 def test_strict_casts_fail_on_malformed_text(spark):
@@ -156,3 +159,28 @@ def test_quantiles_of_a_column_without_repeats_are_exact(spark):
     got = {r["g"]: r for r in interpolated_quantiles(ranked_counts(df, ["g"], "v"), ["g"], "v", qs).collect()}
     assert got["a"]["_q"] == pytest.approx(list(np.quantile(values, qs)))
     assert (got["b"]["_rows"], got["b"]["_q"]) == (1, [7.0] * len(qs))
+
+
+def test_customer_buckets_equal_ntile_and_move_no_wide_rows(spark):
+    # Repeated ids and missing measures, so that ties and nulls lie on bucket borders.
+    dim = spark.range(103).selectExpr(
+        "concat('c', id % 60) AS customer_id",
+        "nullif(id % 7, 3) AS days_since_last_purchase",
+        "nullif(id % 3, 1) AS total_orders",
+        "CAST(nullif(id % 11, 5) AS double) AS total_revenue",
+        "id",
+    )
+    found = rfm_buckets(dim)
+    with redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert "Exchange" not in plan.getvalue()
+    orders = {
+        "r_bucket": "days_since_last_purchase ASC NULLS FIRST",
+        "f_bucket": "total_orders DESC NULLS LAST",
+        "m_bucket": "total_revenue DESC NULLS LAST",
+    }
+    for bucket, order in orders.items():
+        expected = dim.selectExpr("*", f"ntile(5) OVER (ORDER BY {order}, customer_id) AS b")
+        measure = order.split()[0]
+        count = lambda rows, b: sorted(map(str, rows.groupBy(measure, "customer_id", b).count().collect()))
+        assert count(found.withColumnRenamed(bucket, "b"), "b") == count(expected, "b")
