@@ -50,7 +50,7 @@ def customer_features_by_month(spark: SparkSession, root: str, out_dir: str | No
     names = ("order_headers", "order_items", "order_reviews", "customers")
     found = features.customer_features_by_month(*(read_table(spark, root, n) for n in names))
     # A month's rows meet, and adaptive execution cuts large months, so that each folder holds few files of a good size.
-    found.hint("rebalance", "month").write.partitionBy("month").mode("overwrite").parquet(path)
+    found.hint("rebalance", "month").write.partitionBy("month").mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.schema(found.schema).parquet(path).select(*found.columns)
 
 

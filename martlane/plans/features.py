@@ -14,16 +14,12 @@ def _month(at: Column | str) -> Column:
     return F.trunc(F.to_date(at), "month")
 
 
-def person_orders(orders_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
-    """Purchase, delivery and estimate of every current order with a purchase time and a known customer."""
-    persons = customers_raw.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
-    times = {
-        "bought": "order_purchase_timestamp",
-        "delivered": "order_delivered_customer_date",
-        "estimated": "order_estimated_delivery_date",
-    }
-    orders = current_orders(orders_raw).select("order_id", "customer_id", *[lenient_timestamp(c).alias(n) for n, c in times.items()])
-    return orders.where("bought IS NOT NULL").join(persons, "customer_id").drop("customer_id")
+EVENT = {"month": "date", "orders": "bigint", "cents": "bigint", "last": "date", "late": "bigint", "score_sum": "bigint", "scores": "bigint"}
+
+
+def _event(**known: Column) -> Column:
+    """What became known in a month; measures that are not named stay NULL."""
+    return F.struct(*[known.get(n, F.lit(None)).cast(t).alias(n) for n, t in EVENT.items()])
 
 
 def customer_features_by_month(
@@ -34,9 +30,17 @@ def customer_features_by_month(
     Every order, late delivery and answered review is an event of the month in which it
     became known.  Events are totalled per person and month before anything is accumulated,
     so a person has at most one row a month however many orders they place, and a later
-    event never changes an earlier month.
+    event never changes an earlier month.  Months without events are filled in last, so
+    they are never shuffled or sorted here.
     """
-    orders = person_orders(orders_raw, customers_raw)
+    persons = customers_raw.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
+    times = {
+        "bought": "order_purchase_timestamp",
+        "delivered": "order_delivered_customer_date",
+        "estimated": "order_estimated_delivery_date",
+    }
+    orders = current_orders(orders_raw).select("order_id", "customer_id", *[lenient_timestamp(c).alias(n) for n, c in times.items()])
+    orders = orders.where("bought IS NOT NULL")
     worth = to_cents(lenient_double("price")) + to_cents(lenient_double("freight_value"))
     values = items_raw.distinct().groupBy("order_id").agg(F.sum(worth).alias("cents"))
     scores = (
@@ -45,44 +49,56 @@ def customer_features_by_month(
         .where("score IS NOT NULL AND answered IS NOT NULL")
         .groupBy("order_id", _month("answered").alias("answered"))
         .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("scores"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("answered", "score_sum", "scores")).alias("answers"))
     )
-    late = F.when(F.col("delivered") > F.col("estimated"), F.greatest(_month("bought"), _month("delivered")))
-    bought = orders.join(values, "order_id", "left").select(
+    # All that belongs to an order meets there first, so that orders are dealt by order, customer and person once each.
+    whole = orders.join(values, "order_id", "left").join(scores, "order_id", "left").join(persons, "customer_id")
+    month, none = _month("bought"), F.array().cast(f"array<struct<{','.join(f'{n}:{t}' for n, t in EVENT.items())}>>")
+    purchase = _event(month=month, orders=F.lit(1), cents=F.coalesce("cents", F.lit(0)), last=F.to_date("bought"))
+    delay = _event(month=F.greatest(month, _month("delivered")), late=F.lit(1))
+    answers = F.transform("answers", lambda a: _event(month=F.greatest(month, a.answered), score_sum=a.score_sum, scores=a.scores))
+    events = whole.select(
         "customer_unique_id",
-        _month("bought").alias("month"),
-        F.lit(1).alias("orders"),
-        F.coalesce("cents", F.lit(0)).alias("cents"),
-        F.to_date("bought").alias("last"),
-        late.alias("late"),
+        F.inline(
+            F.concat(F.array(purchase), F.when(F.expr("delivered > estimated"), F.array(delay)).otherwise(none), F.coalesce(answers, none))
+        ),
     )
-    purchases = bought.groupBy("customer_unique_id", "month").agg(
-        F.sum("orders").alias("orders"), F.sum("cents").alias("cents"), F.max("last").alias("last")
+    last_month = orders.join(persons, "customer_id").agg(F.max(month).alias("last_month"))
+    # An unknown person has months, but nothing is known of them.
+    known_person = F.col("customer_unique_id").isNotNull()
+    totals = {"last": F.max("last")} | {c: F.sum(c) for c in EVENT if c not in {"month", "last"}}
+    monthly = (
+        events.repartition("customer_unique_id")
+        .groupBy("customer_unique_id", "month")
+        .agg(*[F.when(known_person, t).alias(c) for c, t in totals.items()])
+        .join(F.broadcast(last_month))
+        .where("month <= last_month")
     )
-    delays = bought.where("late IS NOT NULL").groupBy("customer_unique_id", F.col("late").alias("month")).agg(F.count(F.lit(1)).alias("late"))
-    answers = (
-        orders.join(scores, "order_id")
-        .groupBy("customer_unique_id", F.greatest(_month("bought"), "answered").alias("month"))
-        .agg(F.sum("score_sum").alias("score_sum"), F.sum("scores").alias("scores"))
-    )
-    last_month = bought.agg(F.max("month").alias("last_month"))
-    firsts = purchases.groupBy("customer_unique_id").agg(F.min("month").alias("first_month")).join(F.broadcast(last_month))
-    months = firsts.select("customer_unique_id", F.explode(F.expr("sequence(first_month, last_month, interval 1 month)")).alias("month"))
-    key = ["customer_unique_id", "month"]
-    # Events known only after the last month find no row here.
-    known = months.join(purchases, key, "left").join(delays, key, "left").join(answers, key, "left")
     in_order = Window.partitionBy("customer_unique_id").orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def total(column: str) -> Column:
-        return F.coalesce(F.sum(column).over(so_far), F.lit(0))
-
-    return known.select(
+    sums = {c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in totals if c != "last"}
+    following = F.lead("month").over(in_order)
+    standing = monthly.select(
+        "customer_unique_id",
+        "month",
+        "last_month",
+        *sums.values(),
+        F.max("last").over(so_far).alias("last"),
+        F.add_months(following, -1).alias("until"),
+        F.lead(F.coalesce("cents", F.lit(0))).over(in_order).alias("next_cents"),
+    )
+    # What is known stands until the month before the next event.
+    months = F.expr("sequence(month, coalesce(until, last_month), interval 1 month)")
+    filled = standing.withColumn("month", F.explode(months))
+    next_cents = F.when(F.col("month") == F.col("until"), F.col("next_cents")).when(F.col("month") < F.col("last_month"), F.lit(0))
+    return filled.select(
         "customer_unique_id",
         F.date_format("month", "yyyy-MM").alias("month"),
-        total("orders").alias("orders"),
-        from_cents(total("cents")).alias("revenue"),
-        F.datediff(F.last_day("month"), F.max("last").over(so_far)).cast("bigint").alias("days_since_last_order"),
-        total("late").alias("late_orders"),
-        F.try_divide(total("score_sum").cast("double"), total("scores")).alias("avg_review_score"),
-        from_cents(F.lead(F.coalesce("cents", F.lit(0))).over(in_order)).alias("next_month_revenue"),
+        "orders",
+        from_cents("cents").alias("revenue"),
+        F.datediff(F.last_day("month"), "last").cast("bigint").alias("days_since_last_order"),
+        F.col("late").alias("late_orders"),
+        F.try_divide(F.col("score_sum").cast("double"), "scores").alias("avg_review_score"),
+        from_cents(next_cents).alias("next_month_revenue"),
     )

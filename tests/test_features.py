@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 from pyspark.sql import functions as F
 
 from landing_data import data_dir
@@ -28,6 +31,14 @@ def test_later_events_change_no_earlier_month(spark):
     assert early.exceptAll(known.select(FEATURES)).isEmpty()
 
 
+def test_months_without_events_are_filled_in_without_a_shuffle(spark):
+    names = ("order_headers", "order_items", "order_reviews", "customers")
+    with redirect_stdout(io.StringIO()) as plan:
+        customer_features_by_month(*(read_table(spark, data_dir("sf0.001"), n) for n in names)).explain()
+    top = plan.getvalue().split("Exchange")[0]
+    assert "Generate" in top and "hashpartitioning(customer_unique_id" in plan.getvalue().split("Exchange")[1]
+
+
 def test_names_agree_whatever_their_spelling(spark):
     # Spellings made up for this test.
     rows = spark.createDataFrame([("  SÃO  Paulo ",), ("são paulo",), ("Sao  Paulo",), (" ",), (None,)], "name string")
