@@ -60,7 +60,8 @@ def clean_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     clean["order_headers"] = plan.current_orders(tables["order_headers"])
     for name, key in (("customers", "customer_id"), ("sellers", "seller_id")):
         latest = F.max(LOAD_STAMP).over(Window.partitionBy(key))
-        clean[name] = clean[name].withColumn("_latest", latest).where(F.col(LOAD_STAMP).eqNullSafe(F.col("_latest"))).drop("_latest")
+        # Equal rows have equal keys, so one shuffle serves both the repeats and the latest loads.
+        clean[name] = tables[name].repartition(key).distinct().withColumn("_latest", latest).where(F.col(LOAD_STAMP).eqNullSafe(F.col("_latest"))).drop("_latest")
     return clean
 
 
