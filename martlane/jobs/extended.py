@@ -150,7 +150,7 @@ def build_extended_project(spark: SparkSession, root: str, out_dir: str) -> tupl
     models = {
         "dim_orders": marts["dim_orders"].select(*plan.DIM_ORDERS_COLUMNS),
         "dim_order_payments": marts["dim_order_payments"].drop("_payment_cents"),
-        "dim_customers": marts["dim_customers"],
+        "dim_customers": marts["dim_customers"].select(*plan.DIM_CUSTOMERS_COLUMNS),
         "dim_sellers": marts["dim_sellers"],
         "fact_orders": marts["fact_orders"].select(*plan.FACT_ORDERS_COLUMNS),
         "fact_customer": marts["fact_customer"],

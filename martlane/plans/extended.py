@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.casts import from_cents, to_cents
+from martlane.functions.ids import restore_ids, shorten_ids
 from martlane.functions.labels import late_flag
 from martlane.operators.checks import DataTest, key_tests
 from martlane.operators.joins import salted_join
@@ -82,6 +83,11 @@ DIM_CUSTOMERS_COLUMNS = (
     "days_since_last_purchase",
 )
 
+# Ids that the marts' build only compares for equality while it shuffles them.
+SHORT_IDS = ("order_id", "customer_id", "customer_unique_id")
+# A number of its own for each stored customer row, which tells rows with equal ids apart.
+CUSTOMER_ROW = "_customer_row"
+
 
 def order_item_rollup(items: DataFrame) -> DataFrame:
     """Per order over all its item rows: counts, cent totals, seller count and primary seller."""
@@ -291,15 +297,8 @@ def dim_sellers(
     )
 
 
-def fact_orders_from_dims(
-    dim_orders_c: DataFrame, dim_payments_c: DataFrame, dim_customers_df: DataFrame, dim_sellers_df: DataFrame
-) -> DataFrame:
-    """Join the order dimension to payments, customers and the primary seller (all left joins).
-
-    ``dim_orders_c`` and ``dim_payments_c`` carry their exact cent columns.  When
-    the dimensions are written tables, the fact reads them instead of rebuilding
-    them from the landing tables.
-    """
+def orders_with_payments(dim_orders_c: DataFrame, dim_payments_c: DataFrame) -> DataFrame:
+    """The order dimension with its orders' payment totals and types; both carry their exact cent columns."""
     payments = dim_payments_c.select(
         "order_id",
         "total_payment",
@@ -309,16 +308,25 @@ def fact_orders_from_dims(
         "payment_type_boleto",
         "_payment_cents",
     )
+    return dim_orders_c.join(payments, "order_id", "left")
+
+
+def fact_orders_from_dims(paid_orders: DataFrame, dim_customers_df: DataFrame, dim_sellers_df: DataFrame) -> DataFrame:
+    """Join :func:`orders_with_payments` to customers and the primary seller (both left joins).
+
+    When the dimensions are written tables, the fact reads them instead of
+    rebuilding them from the landing tables.
+    """
     customers = dim_customers_df.select(
         "customer_id", "customer_unique_id", "customer_zip", "customer_city", "customer_state"
     )
     sellers = dim_sellers_df.select(
         F.col("seller_id").alias("primary_seller_id"), "seller_zip", "seller_city", "seller_state", "late_delivery_rate"
     )
-    known = dim_orders_c.join(payments, "order_id", "left").join(customers, "customer_id", "left")
+    known = paid_orders.join(customers, "customer_id", "left")
     # A seller that is primary for a large share of orders is spread over several tasks.  Sellers are few and
     # mostly broadcast, so they come last and are not carried through the other joins.
-    joined = salted_join(known, sellers, ["primary_seller_id"], "left", key_source=dim_orders_c.select("primary_seller_id"))
+    joined = salted_join(known, sellers, ["primary_seller_id"], "left", key_source=paid_orders.select("primary_seller_id"))
     return joined.select(*FACT_ORDERS_COLUMNS, "_value_cents", "_freight_cents", "_payment_cents")
 
 
@@ -331,8 +339,7 @@ def fact_orders_with_cents(
 ) -> DataFrame:
     """Each dim_orders row with payments, customer identity and its primary seller's profile."""
     return fact_orders_from_dims(
-        dim_orders_with_cents(orders_raw, items_raw),
-        dim_order_payments_with_cents(payments_raw),
+        orders_with_payments(dim_orders_with_cents(orders_raw, items_raw), dim_order_payments_with_cents(payments_raw)),
         dim_customers(customers_raw, orders_raw, items_raw),
         dim_sellers(sellers_raw, items_raw, orders_raw),
     )
@@ -343,21 +350,22 @@ def build_extended_marts(tables: dict[str, DataFrame], write) -> dict[str, DataF
 
     ``write(df, name)`` stores a model and returns it as stored; each later model
     reads the stored ones, so no model is rebuilt from the landing tables.  The
-    returned frames keep the exact cent columns of the order and payment models.
+    returned frames keep the exact cent columns of the order and payment models,
+    the orders' payments (joined while their rows lie together) and the customers' row numbers.  Ids are stored in full and shuffled in their short form.
     """
-    o, i, p, c, s = (tables[n] for n in ("order_headers", "order_items", "order_payments", "customers", "sellers"))
+    names = ("order_headers", "order_items", "order_payments", "customers", "sellers")
+    o, i, p, c, s = (shorten_ids(tables[n], SHORT_IDS) for n in names)
+    payments = dim_order_payments_with_cents(p)
     plans = {
-        "dim_orders": dim_orders_with_cents(o, i),
-        "dim_order_payments": dim_order_payments_with_cents(p),
-        "dim_customers": dim_customers(c, o, i),
+        "dim_orders": orders_with_payments(dim_orders_with_cents(o, i), payments),
+        "dim_order_payments": payments,
+        "dim_customers": dim_customers(c, o, i).withColumn(CUSTOMER_ROW, F.monotonically_increasing_id()),
         "dim_sellers": dim_sellers(s, i, o),
     }
     # The four dimensions are independent, so their writes run side by side.
-    dims = run_concurrently({name: (lambda df=df, name=name: write(df, name)) for name, df in plans.items()})
-    fact = write(
-        fact_orders_from_dims(dims["dim_orders"], dims["dim_order_payments"], dims["dim_customers"], dims["dim_sellers"]),
-        "fact_orders",
-    )
+    dims = run_concurrently({name: (lambda df=df, name=name: write(restore_ids(df, SHORT_IDS), name)) for name, df in plans.items()})
+    short = (shorten_ids(dims[n], SHORT_IDS) for n in ("dim_orders", "dim_customers", "dim_sellers"))
+    fact = write(restore_ids(fact_orders_from_dims(*short), SHORT_IDS), "fact_orders")
     dims["fact_orders"] = fact
     dims["fact_customer"] = write(fact_customer(dims["dim_customers"], fact), "fact_customer")
     return dims
@@ -429,18 +437,19 @@ RFM_ORDERS = {
 def rfm_buckets(dim: DataFrame, n: int = 5) -> DataFrame:
     """Add r, f and m quintile buckets over the whole frame (1 is best), ties by customer id.
 
-    The input is written once with a row number.  Only the first row of each
-    bucket is looked for, on a narrow projection and for the three measures side
-    by side; a row's bucket then follows from comparing it with these.
+    The input is written once with a row number, unless it is a stored table that has
+    one.  Only the first row of each bucket is looked for, on a narrow projection and
+    for the three measures side by side; a row's bucket then follows from comparing it with these.
     """
-    spark = dim.sparkSession
-    base = materialize(dim.withColumn("_rfm_row", F.monotonically_increasing_id()), run_folder(spark, "rfm_input"))
+    base = dim
+    if CUSTOMER_ROW not in dim.columns:
+        base = materialize(dim.withColumn(CUSTOMER_ROW, F.monotonically_increasing_id()), run_folder(dim.sparkSession, "rfm_input"))
     keys = {
-        b: F.struct(*[F.expr(c).alias(f"k{i}") for i, c in enumerate([*order, "customer_id", "_rfm_row"])])
+        b: F.struct(*[F.expr(c).alias(f"k{i}") for i, c in enumerate([*order, "customer_id", CUSTOMER_ROW])])
         for b, order in RFM_ORDERS.items()
     }
     starts = run_concurrently({b: (lambda k=k: ntile_starts(base, n, k)) for b, k in keys.items()}, max_workers=3)
-    return base.withColumns({b: ntile_from_starts(starts[b], k) for b, k in keys.items()}).drop("_rfm_row")
+    return base.withColumns({b: ntile_from_starts(starts[b], k) for b, k in keys.items()}).drop(CUSTOMER_ROW)
 
 
 def customer_rfm_buckets(dim: DataFrame) -> DataFrame:
@@ -457,8 +466,9 @@ def fact_customer(dim: DataFrame, fact: DataFrame) -> DataFrame:
     are computed on the customer rows themselves, so a person with k customer
     ids yields k rows, not k times k.
     """
-    profile = person_order_profile(fact)
+    profile = person_order_profile(shorten_ids(fact, SHORT_IDS))
     renamed = dim.select(
+        *[c for c in dim.columns if c == CUSTOMER_ROW],
         *[c for c in DIM_CUSTOMERS_COLUMNS if c not in ("total_orders", "total_revenue", "avg_order_value")],
         F.col("total_orders").alias("dim_total_orders"),
         F.col("total_revenue").alias("dim_total_revenue"),
@@ -468,7 +478,7 @@ def fact_customer(dim: DataFrame, fact: DataFrame) -> DataFrame:
         "total_revenue", F.col("dim_total_revenue")
     )
     bucketed = rfm_buckets(buckets_in).drop("total_orders", "total_revenue")
-    return bucketed.join(profile, "customer_unique_id", "left")
+    return restore_ids(shorten_ids(bucketed, SHORT_IDS).join(profile, "customer_unique_id", "left"), SHORT_IDS)
 
 
 def revenue_by_location(fact: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from fixtures import write_landing
+from fixtures import landing_frames, write_landing
 from martlane.jobs import ml
+from martlane.plans import extended
+from martlane.sources.tables import materialize
 
 
 def test_residuals_are_fitted_on_a_stored_fact(spark, scratch, monkeypatch):
@@ -11,3 +13,17 @@ def test_residuals_are_fitted_on_a_stored_fact(spark, scratch, monkeypatch):
     monkeypatch.setattr(ml, "score_order_freight", lambda fact: facts.append(fact) or score(fact))
     ml.freight_residuals_by_sentiment(spark, root)
     assert not any(root in path and "order_" in path.removeprefix(f"file://{root}") for path in facts[0].inputFiles())
+
+
+def test_order_fact_joins_no_payments_again_and_keeps_full_ids(spark, scratch):
+    read = {}
+
+    def write(df, name):
+        read[name] = df.inputFiles()
+        return materialize(df, f"{scratch}/{name}")
+
+    marts = extended.build_extended_marts(landing_frames(spark), write)
+    models = {path.split("/")[-2] for path in read["fact_orders"]}
+    assert models == {"dim_orders", "dim_customers", "dim_sellers"}
+    rows = {r["order_id"]: r for r in marts["fact_orders"].collect()}
+    assert (rows["o1"]["customer_unique_id"], rows["o1"]["total_payment"], rows["o4"]["total_payment"]) == ("u1", 330.0, None)

@@ -184,3 +184,31 @@ def test_customer_buckets_equal_ntile_and_move_no_wide_rows(spark):
         measure = order.split()[0]
         count = lambda rows, b: sorted(map(str, rows.groupBy(measure, "customer_id", b).count().collect()))
         assert count(found.withColumnRenamed(bucket, "b"), "b") == count(expected, "b")
+
+
+def test_bucket_starts_of_a_large_table_sort_few_rows_and_are_exact(spark, monkeypatch):
+    from martlane.operators import ranking
+
+    monkeypatch.setattr(ranking, "CHOSEN_KEYS", 2_000)
+    monkeypatch.setattr(ranking, "KEYS_AROUND", 150)
+    sorted_rows = []
+    sort = ranking._positioned
+    monkeypatch.setattr(ranking, "_positioned", lambda df, *a: sorted_rows.append(df.count()) or sort(df, *a))
+    # Most rows tie on the measure, and some have none.
+    df = spark.range(20_003).selectExpr("nullif(id % 50 DIV 40, 1) AS v", "hash(id) AS h", "id")
+    key = F.struct("v", "h", "id")
+    found = df.withColumn("b", ranking.ntile_from_starts(ranking.ntile_starts(df, 5, key), key))
+    assert max(sorted_rows) < 15_000
+    expected = F.expr("ntile(5) OVER (ORDER BY v NULLS FIRST, h, id)")
+    assert found.withColumn("expected", expected).where("b <> expected").count() == 0
+
+
+def test_short_ids_come_back_and_keep_ids_apart(spark):
+    from martlane.functions.ids import restore_ids, shorten_ids
+
+    digest = "00ff" * 8
+    ids = [digest, digest.upper(), digest[:-1], digest[:-1] + "g", digest + "\n", "-" * 17 + "a", "-" * 16, "ção", "a\0", "0" * 16, "", None]
+    short = shorten_ids(spark.createDataFrame([(i,) for i in ids], "id string"), ("id", "other"))
+    assert short.distinct().count() == len(ids)
+    assert len(short.first()["id"]) == 16
+    assert [r["id"] for r in restore_ids(short, ("id",)).collect()] == ids
