@@ -75,12 +75,12 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = vocabulary_file(WORD_VOCABULARY)
-    docs = read(spark, root, "documents").select("doc_id", word_tokens.encode_text(spark, F.col("text"), path).alias("ids"))
-    return docs.select(
+    coded = word_tokens.encode_and_decode(spark, F.col("text"), path)
+    return read(spark, root, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(word_tokens.decode_ids(spark, F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

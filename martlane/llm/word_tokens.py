@@ -183,40 +183,64 @@ def word_tokens(vocabulary: str) -> WordTokens:
     return WordTokens(vocabulary)
 
 
+def _token_lists(tokens: WordTokens, texts: pa.Array) -> pa.ListArray:
+    values, sizes, run, length = [], [0], [], 0
+
+    def finish() -> None:
+        for ids in tokens.encode(run):
+            values.append(ids)
+            sizes.append(len(ids))
+        run.clear()
+
+    for value in texts:
+        run.append(value.as_py() or "")
+        length += len(run[-1])
+        if length > RUN_CHARACTERS:
+            finish()
+            length = 0
+    finish()
+    flat = np.concatenate(values) if values else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat, pa.int32()))
+
+
+def _decoded(tokens: WordTokens, lists: pa.Array) -> pa.Array:
+    return pa.array([tokens.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else ()) for x in lists], pa.string())
+
+
 def encode_text(spark, text: Column, tokenizer: str) -> Column:
     """Token ids of a whole text by the vocabulary file ``tokenizer``."""
     shared = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokens, values, sizes, run, length = word_tokens(shared.value), [], [0], [], 0
-
-        def finish() -> None:
-            for ids in tokens.encode(run):
-                values.append(ids)
-                sizes.append(len(ids))
-            run.clear()
-
-        for value in texts:
-            run.append(value.as_py() or "")
-            length += len(run[-1])
-            if length > RUN_CHARACTERS:
-                finish()
-                length = 0
-        finish()
-        flat = np.concatenate(values) if values else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat, pa.int32()))
+        return _token_lists(word_tokens(shared.value), texts)
 
     return encode(text)
 
 
+def encode_and_decode(spark, text: Column, tokenizer: str) -> Column:
+    """A struct of a whole text's token ``ids`` and the text they decode to, ``decoded``.
+
+    Decoding the result of :func:`encode_text` would encode every text a second
+    time, since Spark repeats a function inside another that takes its result.
+    """
+    shared = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encode_both(texts: pa.Array) -> pa.Array:
+        tokens = word_tokens(shared.value)
+        ids = _token_lists(tokens, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(tokens, ids)], ["ids", "decoded"])
+
+    return encode_both(text)
+
+
 def decode_ids(spark, ids: Column, tokenizer: str) -> Column:
     """The text that a list of token ids stands for; null ids count as none."""
     shared = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = word_tokens(shared.value)
-        return pa.array([tokens.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else ()) for x in lists], pa.string())
+        return _decoded(word_tokens(shared.value), lists)
 
     return decode(ids)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from martlane.llm import jobs
 from martlane.llm.packing import best_fit, pack_documents, pack_lengths, reduce_by_dominance
 from martlane.llm.token_totals import TokenTotals, count_tokens
 from martlane.llm.word_tokens import decode_ids, encode_text
@@ -104,6 +106,21 @@ def test_word_encoding_and_decoding_equal_the_library(spark, documents, odd_rows
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_once_for_ids_and_decoding(spark, odd_rows, scratch, capsys):
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    spark.createDataFrame(odd_rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    encoded = jobs.encoded_documents(spark, scratch)
+    encoded.explain()
+    assert capsys.readouterr().out.count("(text#") == 1
+    wanted = []
+    for doc_id, text in odd_rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        wanted.append((doc_id, len(ids), *digests))
+    assert Counter(map(tuple, encoded.collect())) == Counter(wanted)
+
+
 def test_a_repeated_batch_counts_once(spark, documents, tmp_path):
     path = vocabulary("byte_bpe_50k.json")
     docs = documents([(1, "one two"), (2, None), (3, "three")]).withColumns(
