@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landing_data import data_dir
 from martlane.jobs import analysis, extended, ml, star, validation
+from martlane.sources.landing import read_table
 
 
 def test_sampled_correlation_is_close_to_the_full_coefficient(spark):
@@ -36,6 +37,18 @@ def test_validation_run_covers_forty_rules_and_ands_the_tables(spark, tmp_path):
     assert history.count() == 40 and history.select("run_name").distinct().count() == 1
 
 
+def test_each_years_run_judges_the_rows_landed_until_then(spark, tmp_path):
+    root = data_dir("sf0.001")
+    trend = validation.failed_checks_over_time(spark, root, str(tmp_path / "trend")).collect()
+    loads = read_table(spark, root, "order_headers").groupBy(F.year("_loaded_at").alias("y")).count().orderBy("y").collect()
+    assert [r["run_name"] for r in trend] == [f"loads_through_{r['y']}" for r in loads]
+    assert all(r["evaluated"] == 40 and 0 <= r["failed"] <= 40 for r in trend)
+    history = validation.read_history(spark, str(tmp_path / "trend" / "history"))
+    judged = history.where("table_name = 'dim_customers' AND rule = 'row_count'").orderBy("run_at").collect()
+    customers = read_table(spark, root, "customers")
+    assert [r["element_count"] for r in judged] == [customers.where(F.year("_loaded_at") <= r["y"]).count() for r in loads]
+
+
 def test_violations_add_up_to_the_unexpected_rows_of_failed_rules(spark, tmp_path):
     root = data_dir("odd")
     validation.mart_validation_run(spark, root, str(tmp_path / "run"))
